@@ -1,0 +1,26 @@
+"""Joins whose strategy depends on a side's measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest row count a side may have to be broadcast to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def small_side_rows(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> int | None:
+    """The row count of ``small`` if it is at most ``max_rows``, else None.
+
+    Counting stops early: only ``max_rows + 1`` rows are ever read."""
+    n = small.limit(max_rows + 1).count()
+    return n if n <= max_rows else None
+
+
+def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join, broadcasting ``small`` only when its measured size is within ``max_rows``;
+    beyond that the planner's shuffle join is used."""
+    if small_side_rows(small, max_rows) is not None:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -69,3 +69,26 @@ def count_in_following_window(events: DataFrame, key: str, ts: str, width_micros
     frame = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(0, width_micros - 1)
     counted = both.withColumn(name, F.count(F.lit(1)).over(frame))
     return counted.where(F.col("_own")).drop("_t", "_b", "_own")
+
+
+def with_next(events: DataFrame, key: str, ts: str, tiebreak: str, bucket_micros: int = 86_400_000_000,
+              next_name: str = "next_ts", last_name: str = "is_last") -> DataFrame:
+    """Add the time of each key's next event (by ``ts`` with nulls first, then ``tiebreak``)
+    and whether the event is the key's last.
+
+    Rows with a null ``ts`` share a bucket of their own that sorts before every other."""
+    first_bucket = -(2 ** 62)
+    e = (events.withColumn("_t", epoch_micros(F.col(ts)))
+         .withColumn("_b", F.coalesce(F.floor(F.col("_t") / F.lit(bucket_micros)), F.lit(first_bucket))))
+    in_bucket = Window.partitionBy(key, "_b").orderBy(F.col("_t").asc_nulls_first(), F.col(tiebreak).asc_nulls_first())
+    e = (e.withColumn("_next", F.lead(F.col(ts)).over(in_bucket))
+         .withColumn("_last_in_bucket", F.lead(F.lit(1)).over(in_bucket).isNull()))
+    by_key = Window.partitionBy(key).orderBy("_b")
+    buckets = (e.groupBy(key, "_b").agg(F.min(F.col(ts)).alias("_first"))
+               .withColumn("_next_first", F.lead("_first").over(by_key))
+               .withColumn("_has_next", F.lead(F.lit(True)).over(by_key).isNotNull())
+               .select(key, "_b", "_next_first", "_has_next"))
+    out = e.join(buckets, [key, "_b"])
+    return (out.withColumn(next_name, F.when(F.col("_last_in_bucket"), F.col("_next_first")).otherwise(F.col("_next")))
+            .withColumn(last_name, F.col("_last_in_bucket") & ~F.col("_has_next"))
+            .drop("_t", "_b", "_next", "_last_in_bucket", "_next_first", "_has_next"))
