@@ -9,13 +9,14 @@ them, so no ranking rescans the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlens.functions import text as T
 from tweetlens.functions.dates import leading_date
-from tweetlens.operators.relational import ranking_order, top_k
+from tweetlens.operators.relational import ranking_order, top_k_per_group
 from tweetlens.plans import active_users as A
+from tweetlens.plans.ingest import INGEST_TWEET_LINES_SQL, ingest_tweet_lines
 from tweetlens.plans.rankings import HASHTAG_COUNTS_SQL, MENTION_COUNTS_SQL, hashtag_counts, mention_counts
 from tweetlens.session import fresh_dir
 from tweetlens.sources import sinks
@@ -39,6 +40,22 @@ def write_count_tuples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_count_tuples(spark, path)
 
 
+ARCHIVE_COLUMNS = ("src_file", "line_no", "tweet_id", "user_id", "created_at", "day")
+
+
+def archive_tweets(spark: SparkSession, tweets: DataFrame, path: str) -> DataFrame:
+    """Write parsed tweets to ``path`` partitioned by tweet day (only the days present are
+    replaced) and return the archive as read back."""
+    rows = tweets.select(*ARCHIVE_COLUMNS[:-1], F.col("created_at").cast("date").alias("day"))
+    sinks.write_partitioned_by_day(rows, path)
+    return spark.read.parquet(path).select(*ARCHIVE_COLUMNS)
+
+
+def archive_tweets_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the ingested tweet lines by day in a new folder and return the archive."""
+    return archive_tweets(spark, ingest_tweet_lines(spark, tables_dir), fresh_dir(spark, "tweet_archive"))
+
+
 def _tweet_keys(lines: DataFrame, place_start, place_end) -> DataFrame:
     """Every key a tweet line contributes to the line-based rankings, tagged by ranking."""
     v = F.col("value")
@@ -115,24 +132,24 @@ def run_all_rankings(spark: SparkSession, tweets_path: str, users_path: str, out
     active = (counts_of("active_user").withColumnRenamed("key", "user_id").join(places, "user_id")
               .select(F.col("user_id").alias("key"), (F.col("n") * F.col("p")).alias("n")))
 
-    rankings = {
-        "top_hashtags": top_k(counts_of("top_hashtags"), "key", hashtags_k),
-        "top_days": top_k(counts_of("top_days"), "key", days_k),
-        "top_cities": top_k(city_totals, "key", cities_k),
-        "top_mentions": top_k(counts_of("top_mentions"), "key", mentions_k),
-        "top_retweeted_users": top_k(counts_of("top_retweeted_users"), "key", retweets_k),
-        "top_active_users": top_k(active, "key", active_k),
-    }
-    stacked = None
-    for name, ranking in rankings.items():
+    limits = {"top_hashtags": hashtags_k, "top_days": days_k, "top_cities": cities_k, "top_mentions": mentions_k,
+              "top_retweeted_users": retweets_k, "top_active_users": active_k}
+    line_based = (tweet_counts.where(F.col("a").isin("top_hashtags", "top_days", "top_mentions", "top_retweeted_users"))
+                  .select(F.col("a").alias("analysis"), "key", "n"))
+    stacked = (line_based.unionByName(city_totals.select(F.lit("top_cities").alias("analysis"), "key", "n"))
+               .unionByName(active.select(F.lit("top_active_users").alias("analysis"), "key", "n")))
+    limit = F.coalesce(*[F.when(F.col("analysis") == name, F.lit(k)) for name, k in limits.items()])
+    ranked = top_k_per_group(stacked, "analysis", ranking_order("key"), max(limits.values()))
+    ranked = (ranked.where(F.col("rank") <= limit)
+              .select("analysis", F.col("rank").cast("int").alias("rank"), "key", F.col("n").cast("bigint").alias("n"))
+              .checkpoint())
+    for name in RANKINGS:
+        ranking = ranked.where(F.col("analysis") == name).select("key", "n")
         if name in ("top_mentions", "top_retweeted_users"):
             sinks.write_count_tuples(ranking, targets[name])
         else:
             sinks.write_counts_tsv(ranking, targets[name])
-        part = ranking.select(F.lit(name).alias("analysis"), "key", "n")
-        stacked = part if stacked is None else stacked.unionByName(part)
-    rank = F.row_number().over(Window.partitionBy("analysis").orderBy(*ranking_order("key")))
-    return stacked.select("analysis", rank.cast("int").alias("rank"), "key", F.col("n").cast("bigint").alias("n"))
+    return ranked
 
 
 # ------------------------------------------------------------- reference SQL (DuckDB)
@@ -140,3 +157,8 @@ def run_all_rankings(spark: SparkSession, tweets_path: str, users_path: str, out
 WRITTEN_HASHTAG_COUNTS_SQL = f"SELECT hashtag AS key, n FROM ({HASHTAG_COUNTS_SQL})"
 
 WRITTEN_MENTION_TUPLES_SQL = f"SELECT '(' || handle || ',' || n::VARCHAR || ')' AS line FROM ({MENTION_COUNTS_SQL})"
+
+ARCHIVE_TWEETS_BY_DAY_SQL = f"""
+SELECT src_file, line_no, tweet_id, user_id, created_at, CAST(created_at AS DATE) AS day
+FROM ({INGEST_TWEET_LINES_SQL})
+"""

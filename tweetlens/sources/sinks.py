@@ -41,3 +41,13 @@ def write_count_tuples(counts: DataFrame, path: str, key: str = "key", n: str =
 def read_count_tuples(spark: SparkSession, path: str) -> DataFrame:
     """Read the written lines back as ``line`` strings."""
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+
+
+def write_partitioned_by_day(df: DataFrame, path: str, day: str = "day") -> None:
+    """Write Parquet partitioned by ``day``, replacing only the day partitions present in
+    ``df``; writing the same rows again leaves the folder as it was.
+
+    No shuffle precedes the write: each task writes its own rows of each day, so a busy day
+    is spread over as many tasks as the input has."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(day).parquet(path))

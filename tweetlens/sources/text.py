@@ -7,6 +7,7 @@ Lines end at LF only, so a stray carriage return stays part of its line. Compres
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 #: The four positional fields of a tweet record, all strings.
@@ -22,29 +23,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
 
 
-def _read_tsv(spark: SparkSession, path: str, schema: StructType, quote: str) -> DataFrame:
-    return (spark.read.schema(schema)
-            .option("sep", "\t")
-            .option("header", "false")
-            .option("quote", quote)
-            .option("escape", quote)
-            .option("lineSep", "\n")
-            .option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("recursiveFileLookup", "true")
-            .csv(path))
+def _read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Split each non-empty line on tabs into the schema's fields, by position.
 
+    Spark's CSV source also drops lines made only of white space, and may quote or escape;
+    these files have neither quoting nor escapes, so the lines are split directly."""
+    fields = F.split(F.col("value"), "\t", -1)
+    cols = [F.when(F.get(fields, i) != "", F.get(fields, i)).cast(f.dataType).alias(f.name)
+            for i, f in enumerate(schema.fields)]
+    return read_lines(spark, path).where(F.col("value") != "").select(*cols)
 
-def read_tweets(spark: SparkSession, path: str, quote: str = "") -> DataFrame:
+
+def read_tweets(spark: SparkSession, path: str) -> DataFrame:
     """Tweet files as ``user_id, tweet_id, text, created_at`` strings.
 
-    Quoting is off by default, because tweet text can open a quote it never closes; pass
-    ``quote='"'`` for files written with CSV quoting. Missing and empty fields are null,
-    fields past the fourth are ignored and empty lines are skipped."""
-    return _read_tsv(spark, path, TWEET_SCHEMA, quote)
+    No quote handling: tweet text can open a quote it never closes. Missing and empty
+    fields are null, fields past the fourth are ignored and empty lines are skipped."""
+    return _read_tsv(spark, path, TWEET_SCHEMA)
 
 
-def read_users(spark: SparkSession, path: str, quote: str = "") -> DataFrame:
+def read_users(spark: SparkSession, path: str) -> DataFrame:
     """Profile files as ``user_id, location`` strings, with the same rules as tweets."""
-    return _read_tsv(spark, path, USER_SCHEMA, quote)
+    return _read_tsv(spark, path, USER_SCHEMA)
