@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tweetlens.functions import text as T
+from tweetlens.operators.sequences import epoch_micros
 from tweetlens.plans.activity import hour_of
 from tweetlens.plans.ingest import parse_lines
 from tweetlens.streaming.feed import start, tweet_feed_stream
@@ -193,3 +194,78 @@ def merge_sessions(spans: DataFrame, gap: dt.timedelta) -> DataFrame:
     return numbered.groupBy("user_id", "s").agg(
         F.min("start_at").alias("start_at"), F.max("end_at").alias("end_at"),
         F.sum("tweets").cast("long").alias("tweets")).drop("s")
+
+
+ALERT_SCHEMA = ("hashtag string, window_start timestamp_ntz, window_end timestamp_ntz, n long, "
+                "baseline double, ratio double")
+
+
+class TrendingAlerts:
+    """Alerts when a hashtag's count in a sliding one-hour window (sliding every ``slide``)
+    rises far above its recent level: at least ``min_count`` and at least ``factor`` times
+    (baseline + 1), where the baseline is the mean count of the six one-hour windows that
+    end where this one starts.
+
+    Lines are kept or dropped by the two-hour watermark as in :class:`HourlyHashtagCounts`.
+    Each batch writes its count deltas and re-evaluates only the windows it touched; the
+    latest evaluation of a window is its alert."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, slide: dt.timedelta = dt.timedelta(minutes=10),
+                 min_count: int = 10, factor: float = 3.0, delay: dt.timedelta = dt.timedelta(hours=2)):
+        self.spark = spark
+        self.root = out_dir.rstrip("/")
+        self.slide = slide
+        self.min_count = min_count
+        self.factor = factor
+        self.delay = delay
+
+    def _windows(self, ts):
+        """Starts of the sliding one-hour windows containing ``ts`` (zone-free arithmetic)."""
+        step = int(self.slide.total_seconds())
+        per_hour = 3600 // step
+        first = F.floor(epoch_micros(ts) / F.lit(step * 1_000_000)) * step
+        starts = F.transform(F.sequence(F.lit(0), F.lit(per_hour - 1)), lambda k: first - k * step)
+        origin = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+        return F.transform(starts, lambda s: F.timestamp_add("SECOND", s, origin))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        marked, state = arrivals_with_watermark(self.spark, batch, self.root, batch_id, self.delay)
+        write_batch(marked.select("src_file", "line_no"), f"{self.root}/seen", batch_id)
+        kept = marked.where(F.col("watermark").isNull() | (F.col("created_at") >= F.col("watermark")))
+        tags = (kept.where(F.col("text").contains("#"))
+                .select("created_at", F.explode(T.hashtags_in(F.col("text"))).alias("hashtag")))
+        deltas = (tags.select("hashtag", F.explode(self._windows(F.col("created_at"))).alias("window_start"))
+                  .groupBy("hashtag", "window_start").agg(F.count(F.lit(1)).alias("n")))
+        write_batch(deltas, f"{self.root}/counts", batch_id)
+        counts = self.counts(before=batch_id + 1)
+        touched = counts.join(deltas.select("hashtag", "window_start"), ["hashtag", "window_start"], "left_semi")
+        previous = counts.select("hashtag", F.col("window_start").alias("prev_start"), F.col("n").alias("prev_n"))
+        lags = touched.select("hashtag", "window_start", "n",
+                              F.explode(F.sequence(F.lit(1), F.lit(6))).alias("k"))
+        lags = lags.withColumn("prev_start", F.col("window_start") - F.make_interval(hours=F.col("k")))
+        baseline = (lags.join(previous, ["hashtag", "prev_start"], "left")
+                    .groupBy("hashtag", "window_start", "n")
+                    .agg((F.sum(F.coalesce("prev_n", F.lit(0))) / 6.0).alias("baseline")))
+        alerts = (baseline.withColumn("ratio", (F.col("n") / (F.col("baseline") + 1.0)).cast("double"))
+                  .where((F.col("n") >= self.min_count) & (F.col("ratio") >= self.factor))
+                  .select("hashtag", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                          F.col("n").cast("long").alias("n"), "baseline", "ratio"))
+        write_batch(alerts, f"{self.root}/alerts", batch_id)
+        write_batch(state, f"{self.root}/state", batch_id)
+
+    def start(self, landing_dir: str, checkpoint: str, files_per_batch: int | None = None,
+              available_now: bool = True) -> StreamingQuery:
+        stream = tweet_feed_stream(self.spark, landing_dir, files_per_batch)
+        return start(stream.writeStream.foreachBatch(self.process), checkpoint, available_now)
+
+    def counts(self, before: int | None = None) -> DataFrame:
+        deltas = read_batches(self.spark, f"{self.root}/counts", "hashtag string, window_start timestamp_ntz, n long",
+                              before)
+        return deltas.groupBy("hashtag", "window_start").agg(F.sum("n").cast("long").alias("n"))
+
+    def alerts(self) -> DataFrame:
+        """The latest evaluation of every alerted window."""
+        raw = read_batches(self.spark, f"{self.root}/alerts", ALERT_SCHEMA)
+        latest = raw.groupBy("hashtag", "window_start").agg(F.max("batch_id").alias("batch_id"))
+        return raw.join(latest, ["hashtag", "window_start", "batch_id"]).select(
+            "hashtag", "window_start", "window_end", "n", "baseline", "ratio")
