@@ -29,28 +29,31 @@ def epoch_micros(ts: Column) -> Column:
 def sessionize(events: DataFrame, key: str, ts: str, tiebreak: str, gap_micros: int,
                bucket_micros: int = 3_600_000_000, name: str = "session_no") -> DataFrame:
     """Number each key's sessions 1, 2, ... in time order; a gap over ``gap_micros`` since the
-    key's previous event (by ``ts`` then ``tiebreak``) starts a new session."""
+    key's previous event (by ``ts`` then ``tiebreak``) starts a new session.
+
+    One window pass per (key, bucket) finds the gaps inside each bucket. A per-bucket
+    summary of that same pass (first and last time, gaps inside) decides whether each
+    bucket's first event starts a session and how many sessions began in earlier buckets;
+    it is joined back, and a running sum inside the bucket gives the session number."""
     e = (events.withColumn("_t", epoch_micros(F.col(ts)))
          .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_micros))))
     in_bucket = Window.partitionBy(key, "_b").orderBy("_t", tiebreak)
+    e = e.withColumn("_lag", F.lag("_t").over(in_bucket))
+    e = e.withColumn("_inner", (F.col("_lag").isNotNull() & ((F.col("_t") - F.col("_lag")) > gap_micros)).cast("int"))
 
-    # Last event time of each key's previous non-empty bucket.
-    buckets = e.groupBy(key, "_b").agg(F.max("_t").alias("_bmax"))
     by_key = Window.partitionBy(key).orderBy("_b")
-    buckets = buckets.withColumn("_prev_bmax", F.lag("_bmax").over(by_key)).select(key, "_b", "_prev_bmax")
-
-    e = (e.join(buckets, [key, "_b"])
-         .withColumn("_prev", F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_bmax")))
-         .withColumn("_start", (F.col("_prev").isNull() | ((F.col("_t") - F.col("_prev")) > gap_micros)).cast("int"))
-         .withColumn("_run", F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
-
-    # Sessions started in earlier buckets of the same key.
-    starts = e.groupBy(key, "_b").agg(F.sum("_start").alias("_s"))
-    starts = starts.withColumn(
-        "_offset", F.coalesce(F.sum("_s").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = (e.join(starts.select(key, "_b", "_offset"), [key, "_b"])
-           .withColumn(name, (F.col("_offset") + F.col("_run")).cast("int")))
-    return out.drop("_t", "_b", "_prev_bmax", "_prev", "_start", "_run", "_offset")
+    buckets = e.groupBy(key, "_b").agg(F.min("_t").alias("_bmin"), F.max("_t").alias("_bmax"),
+                                       F.sum("_inner").alias("_inner_n"))
+    prev_max = F.lag("_bmax").over(by_key)
+    buckets = buckets.withColumn("_first", (prev_max.isNull() | ((F.col("_bmin") - prev_max) > gap_micros)).cast("int"))
+    buckets = buckets.withColumn("_offset", F.coalesce(
+        F.sum(F.col("_first") + F.col("_inner_n")).over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+
+    out = e.join(buckets.select(key, "_b", "_first", "_offset"), [key, "_b"])
+    start = F.when(F.col("_lag").isNull(), F.col("_first")).otherwise(F.col("_inner"))
+    running = F.sum(start).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    out = out.withColumn(name, (F.col("_offset") + running).cast("int"))
+    return out.drop("_t", "_b", "_lag", "_inner", "_first", "_offset")
 
 
 def count_in_following_window(events: DataFrame, key: str, ts: str, width_micros: int,

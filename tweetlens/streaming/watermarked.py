@@ -31,19 +31,28 @@ LATE_SCHEMA = ("src_file string, line_no long, created_at timestamp_ntz, landed_
                "watermark timestamp_ntz")
 
 
-def _seen_lines(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    return read_batches(spark, f"{root}/seen", "src_file string, line_no long", before=batch_id).select(
-        "src_file", "line_no")
+def _seen_lines(spark: SparkSession, root: str, batch_id: int, days: list) -> DataFrame:
+    """Lines stored by earlier batches, read only from the landing days in ``days`` (a line
+    and its redelivered copies share ``landed_at``)."""
+    seen = read_batches(spark, f"{root}/seen", "src_file string, line_no long, landed_day date", before=batch_id)
+    return seen.where(F.col("landed_day").isin(days)).select("src_file", "line_no")
+
+
+def remember_lines(marked: DataFrame, root: str, batch_id: int) -> None:
+    write_batch(marked.select("src_file", "line_no", F.col("landed_at").cast("date").alias("landed_day")),
+                f"{root}/seen", batch_id, "landed_day")
 
 
 def arrivals_with_watermark(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
                             delay: dt.timedelta) -> tuple[DataFrame, DataFrame]:
     """Well-formed, not yet seen lines of a batch with the watermark in force at their
     arrival (null before any line arrived), and the batch's new state."""
-    lines = (parse_lines(batch.dropDuplicates(["src_file", "line_no"]))
+    batch = batch.dropDuplicates(["src_file", "line_no"])
+    days = [r[0] for r in batch.select(F.col("landed_at").cast("date")).distinct().collect()]
+    lines = (parse_lines(batch)
              .where(F.col("reason").isNull())
-             .join(_seen_lines(spark, root, batch_id), ["src_file", "line_no"], "left_anti")
-             .select("src_file", "line_no", "user_id", "tweet_id", "text", "created_at", "landed_at")).persist()
+             .join(_seen_lines(spark, root, batch_id, days), ["src_file", "line_no"], "left_anti")
+             .select("src_file", "line_no", "user_id", "tweet_id", "text", "created_at", "landed_at"))
     carried = latest_batch(spark, f"{root}/state", STATE_SCHEMA, batch_id).first()
     carried_max = carried["max_created"] if carried else None
     per_arrival = lines.groupBy("landed_at").agg(F.max("created_at").alias("m"))
@@ -83,7 +92,7 @@ class HourlyHashtagCounts:
                           F.explode(T.hashtags_in(F.col("text"))).alias("hashtag"))
                   .groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).alias("n")))
         write_batch(deltas, f"{self.root}/counts", batch_id)
-        write_batch(marked.select("src_file", "line_no"), f"{self.root}/seen", batch_id)
+        remember_lines(marked, self.root, batch_id)
         previous = latest_batch(self.spark, f"{self.root}/state", STATE_SCHEMA, batch_id).first()
         old_mark = previous["max_created"] - self.delay if previous and previous["max_created"] else None
         new_max = state.first()["max_created"]
@@ -135,19 +144,21 @@ class StreamingSessions:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         marked, state = arrivals_with_watermark(self.spark, batch, self.root, batch_id, self.delay)
         marked = marked.persist()
-        write_batch(marked.select("src_file", "line_no"), f"{self.root}/seen", batch_id)
+        remember_lines(marked, self.root, batch_id)
         on_time = marked.where(F.col("watermark").isNull() | (F.col("created_at") >= F.col("watermark")))
         first_copy = on_time.groupBy("tweet_id").agg(
             F.min(F.struct("landed_at", "src_file", "line_no", "user_id", "created_at")).alias("f"))
         # A copy of a tweet below the watermark is late anyway, so only ids at or above the
         # lowest watermark of this batch can still be matched.
         lowest = marked.agg(F.min("watermark")).first()[0]
-        known = read_batches(self.spark, f"{self.root}/ids", "tweet_id long, created_at timestamp_ntz", batch_id)
+        known = read_batches(self.spark, f"{self.root}/ids",
+                             "tweet_id long, created_at timestamp_ntz, created_day date", batch_id)
         if lowest is not None:
-            known = known.where(F.col("created_at") >= F.lit(lowest))
+            known = known.where((F.col("created_day") >= F.lit(lowest.date())) & (F.col("created_at") >= F.lit(lowest)))
         new_tweets = (first_copy.select("tweet_id", "f.user_id", "f.created_at")
                       .join(known.select("tweet_id"), "tweet_id", "left_anti")).persist()
-        write_batch(new_tweets.select("tweet_id", "created_at"), f"{self.root}/ids", batch_id)
+        write_batch(new_tweets.select("tweet_id", "created_at", F.col("created_at").cast("date").alias("created_day")),
+                    f"{self.root}/ids", batch_id, "created_day")
 
         open_before = latest_batch(self.spark, f"{self.root}/open", SESSION_SCHEMA, batch_id).drop("batch_id")
         points = new_tweets.select("user_id", F.col("created_at").alias("start_at"),
@@ -230,7 +241,7 @@ class TrendingAlerts:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         marked, state = arrivals_with_watermark(self.spark, batch, self.root, batch_id, self.delay)
-        write_batch(marked.select("src_file", "line_no"), f"{self.root}/seen", batch_id)
+        remember_lines(marked, self.root, batch_id)
         kept = marked.where(F.col("watermark").isNull() | (F.col("created_at") >= F.col("watermark")))
         tags = (kept.where(F.col("text").contains("#"))
                 .select("created_at", F.explode(T.hashtags_in(F.col("text"))).alias("hashtag")))
