@@ -193,7 +193,7 @@ def city_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              F.count(F.lit(1)).alias("authors"))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------ result stated in SQL (DuckDB)
 
 _TW = f"SELECT tweet_id, user_id, text, created_at FROM ({DEDUPE_TWEETS_SQL})"
 

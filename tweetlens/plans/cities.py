@@ -107,7 +107,7 @@ def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spellings.select("norm", "city", "lines", variants.alias("variants"))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------ result stated in SQL (DuckDB)
 
 _PROFILE_CITIES = f"""
 SELECT src_file, line_no, {S.jtrim('f[1]')} AS user_id, {S.city_of('f[2]')} AS city FROM (

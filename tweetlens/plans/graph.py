@@ -100,7 +100,7 @@ def handle_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return connected_components(spark, handle_mention_graph(spark, tables_dir))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------ result stated in SQL (DuckDB)
 
 HANDLE_MENTION_GRAPH_SQL = f"""
 SELECT src, dst, count(*)::BIGINT AS weight FROM (

@@ -131,7 +131,7 @@ def city_top_hashtags(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
     return ranked.select("city", F.col("rank").cast("int").alias("rank"), "hashtag", "n")
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------ result stated in SQL (DuckDB)
 
 _TWEET_TAGS = f"""
 SELECT tweet_id, user_id, created_at, hashtag, count(*) AS occurrences

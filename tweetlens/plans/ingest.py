@@ -187,7 +187,7 @@ def profile_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("user").alias("users"))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------ result stated in SQL (DuckDB)
 
 _FIELDS = "string_split(value, chr(9))"
 _USER = S.jtrim("split_part(value, chr(9), 1)")

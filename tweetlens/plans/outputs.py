@@ -152,7 +152,7 @@ def run_all_rankings(spark: SparkSession, tweets_path: str, users_path: str, out
     return ranked
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------ result stated in SQL (DuckDB)
 
 WRITTEN_HASHTAG_COUNTS_SQL = f"SELECT hashtag AS key, n FROM ({HASHTAG_COUNTS_SQL})"
 

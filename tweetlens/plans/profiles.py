@@ -87,7 +87,7 @@ def profile_as_of(spark: SparkSession, tables_dir: str, at: dt.datetime = DEFAUL
             .select("user_id", F.col("v.location").alias("location"), clean_city(F.col("v.location")).alias("city")))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------ result stated in SQL (DuckDB)
 
 _CITY = (f"CASE WHEN {S.city_of('location')} <> '' AND NOT regexp_full_match({S.city_of('location')}, '[0-9]+') "
          f"THEN {S.city_of('location')} END")

@@ -11,7 +11,7 @@ as the output of :func:`tweetlens.sources.text.read_lines`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tweetlens.functions import text as T
@@ -52,6 +52,17 @@ def top_hashtag_count_levels(spark: SparkSession, tables_dir: str, k: int = 10)
     return top_k_distinct_counts(hashtag_counts(spark, tables_dir), "hashtag", k)
 
 
+def hashtag_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags that differ only in letter case ('#FF', '#ff', '#Ff'), grouped: per spelling
+    its count, the number of spellings of its lowercase form and their total count. Only
+    forms written in more than one way are listed."""
+    counts = hashtag_counts(spark, tables_dir).withColumn("folded", F.lower(F.col("hashtag")))
+    w = Window.partitionBy("folded")
+    out = counts.select("folded", "hashtag", "n", F.count(F.lit(1)).over(w).alias("variants"),
+                        F.sum("n").over(w).cast("bigint").alias("total"))
+    return out.where(F.col("variants") > 1)
+
+
 def extract_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per hashtag occurrence with its line and 1-based token position."""
     feed = load(spark, tables_dir, TWEET_FEED, "src_file", "line_no", "value")
@@ -192,7 +203,7 @@ def handle_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return handle_reach_of_lines(tweet_lines(spark, tables_dir))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------ result stated in SQL (DuckDB)
 
 HASHTAG_COUNTS_SQL = f"""
 SELECT tag AS hashtag, count(*)::BIGINT AS n
@@ -262,3 +273,11 @@ SELECT coalesce(m.handle, r.handle) AS handle, coalesce(m.n, 0)::BIGINT AS menti
        coalesce(r.n, 0)::BIGINT AS retweets
 FROM ({MENTION_COUNTS_SQL}) m FULL JOIN ({RETWEET_COUNTS_SQL}) r ON m.handle = r.handle
 """
+
+HASHTAG_CASE_VARIANTS_SQL = f"""
+SELECT folded, hashtag, n, variants, total FROM (
+  SELECT lower(hashtag) AS folded, hashtag, n, count(*) OVER (PARTITION BY lower(hashtag))::BIGINT AS variants,
+         sum(n) OVER (PARTITION BY lower(hashtag))::BIGINT AS total
+  FROM ({HASHTAG_COUNTS_SQL}))
+WHERE variants > 1
+"""

@@ -1,6 +1,6 @@
-"""SQL fragments for the reference queries that state each job's result in DuckDB SQL.
+"""SQL fragments for the statements that give each job's result in DuckDB SQL.
 
-The reference queries run over the four tables registered as views under their own names.
+The statements run over the four tables registered as views under their own names.
 They restate the text rules with RE2 patterns (no look-around), so they check the Spark
 expressions independently rather than reusing them.
 """
