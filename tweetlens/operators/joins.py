@@ -24,3 +24,33 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if small_side_rows(small, max_rows) is not None:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
+    """Keys holding more than ``share`` of ``df``'s rows; there are at most ``1 / share``.
+
+    One grouped count (partially aggregated) and the row total decide it."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return counts.where(F.col("_n") > F.lit(share * total)).select(key)
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, salts: int = 32, share: float = 0.001) -> DataFrame:
+    """Inner equi-join on ``key`` that splits hot keys of ``big`` over ``salts`` tasks.
+
+    Rows of a hot key in ``big`` get a salt from a hash of the row and its position in its
+    partition (so even exact copies spread; a file scan recomputes the same positions); the matching rows
+    of ``small`` (few per key) are repeated once per salt. Other keys join as usual with
+    salt 0. The hot key set is bounded by ``1 / share`` rows, so it is broadcast."""
+    hot = hot_keys(big, key, share).withColumn("_hot", F.lit(True))
+    n_hot = small_side_rows(hot, int(1 / share) + 1)
+    hot = F.broadcast(hot) if n_hot is not None else hot
+    big_s = (big.join(hot, key, "left")
+             .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.monotonically_increasing_id(), *[F.col(c) for c in big.columns]),
+                                                                F.lit(salts))).otherwise(F.lit(0)))
+             .drop("_hot"))
+    small_s = (small.join(hot, key, "left")
+               .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                              .otherwise(F.array(F.lit(0)))))
+               .drop("_hot"))
+    return big_s.join(small_s, [key, "_salt"]).drop("_salt")
