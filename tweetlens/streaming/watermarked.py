@@ -91,7 +91,8 @@ class HourlyHashtagCounts:
                   .select(hour_of(F.col("created_at")).alias("window_start"),
                           F.explode(T.hashtags_in(F.col("text"))).alias("hashtag"))
                   .groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).alias("n")))
-        write_batch(deltas, f"{self.root}/counts", batch_id)
+        write_batch(deltas.withColumn("window_day", F.col("window_start").cast("date")), f"{self.root}/counts",
+                    batch_id, "window_day")
         remember_lines(marked, self.root, batch_id)
         previous = latest_batch(self.spark, f"{self.root}/state", STATE_SCHEMA, batch_id).first()
         old_mark = previous["max_created"] - self.delay if previous and previous["max_created"] else None
@@ -99,9 +100,12 @@ class HourlyHashtagCounts:
         if new_max is not None:
             new_mark = new_max - self.delay
             closing = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(new_mark)
+            days = None
             if old_mark is not None:
                 closing = closing & (F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(old_mark))
-            closed = (self.counts(before=batch_id + 1).where(closing))
+                first, last = (old_mark - dt.timedelta(hours=1)).date(), (new_mark - dt.timedelta(hours=1)).date()
+                days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+            closed = self.counts(before=batch_id + 1, days=days).where(closing)
             write_batch(closed, f"{self.root}/closed", batch_id)
         write_batch(state, f"{self.root}/state", batch_id)
         marked.unpersist()
@@ -111,10 +115,13 @@ class HourlyHashtagCounts:
         stream = tweet_feed_stream(self.spark, landing_dir, files_per_batch)
         return start(stream.writeStream.foreachBatch(self.process), checkpoint, available_now)
 
-    def counts(self, before: int | None = None) -> DataFrame:
-        """Counts per window and hashtag over all batches so far."""
-        deltas = read_batches(self.spark, f"{self.root}/counts", "window_start timestamp_ntz, hashtag string, n long",
-                              before)
+    def counts(self, before: int | None = None, days: list | None = None) -> DataFrame:
+        """Counts per window and hashtag over all batches so far (windows starting on
+        ``days`` only, if given)."""
+        deltas = read_batches(self.spark, f"{self.root}/counts",
+                              "window_start timestamp_ntz, hashtag string, n long, window_day date", before)
+        if days is not None:
+            deltas = deltas.where(F.col("window_day").isin(days))
         return deltas.groupBy("window_start", "hashtag").agg(F.sum("n").cast("bigint").alias("n"))
 
     def late_lines(self) -> DataFrame:
@@ -246,9 +253,12 @@ class TrendingAlerts:
         tags = (kept.where(F.col("text").contains("#"))
                 .select("created_at", F.explode(T.hashtags_in(F.col("text"))).alias("hashtag")))
         deltas = (tags.select("hashtag", F.explode(self._windows(F.col("created_at"))).alias("window_start"))
-                  .groupBy("hashtag", "window_start").agg(F.count(F.lit(1)).alias("n")))
-        write_batch(deltas, f"{self.root}/counts", batch_id)
-        counts = self.counts(before=batch_id + 1)
+                  .groupBy("hashtag", "window_start").agg(F.count(F.lit(1)).alias("n"))).persist()
+        write_batch(deltas.withColumn("window_day", F.col("window_start").cast("date")), f"{self.root}/counts",
+                    batch_id, "window_day")
+        touched_days = [r[0] for r in deltas.select(F.col("window_start").cast("date")).distinct().collect()]
+        days = sorted({d - dt.timedelta(days=k) for d in touched_days for k in (0, 1)})
+        counts = self.counts(before=batch_id + 1, days=days)
         touched = counts.join(deltas.select("hashtag", "window_start"), ["hashtag", "window_start"], "left_semi")
         previous = counts.select("hashtag", F.col("window_start").alias("prev_start"), F.col("n").alias("prev_n"))
         lags = touched.select("hashtag", "window_start", "n",
@@ -263,15 +273,18 @@ class TrendingAlerts:
                           F.col("n").cast("long").alias("n"), "baseline", "ratio"))
         write_batch(alerts, f"{self.root}/alerts", batch_id)
         write_batch(state, f"{self.root}/state", batch_id)
+        deltas.unpersist()
 
     def start(self, landing_dir: str, checkpoint: str, files_per_batch: int | None = None,
               available_now: bool = True) -> StreamingQuery:
         stream = tweet_feed_stream(self.spark, landing_dir, files_per_batch)
         return start(stream.writeStream.foreachBatch(self.process), checkpoint, available_now)
 
-    def counts(self, before: int | None = None) -> DataFrame:
-        deltas = read_batches(self.spark, f"{self.root}/counts", "hashtag string, window_start timestamp_ntz, n long",
-                              before)
+    def counts(self, before: int | None = None, days: list | None = None) -> DataFrame:
+        deltas = read_batches(self.spark, f"{self.root}/counts",
+                              "hashtag string, window_start timestamp_ntz, n long, window_day date", before)
+        if days is not None:
+            deltas = deltas.where(F.col("window_day").isin(days))
         return deltas.groupBy("hashtag", "window_start").agg(F.sum("n").cast("long").alias("n"))
 
     def alerts(self) -> DataFrame:
