@@ -99,8 +99,12 @@ def union_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of city spellings that differ only in case or spacing, with line counts."""
-    cities = profile_cities(profile_lines(spark, tables_dir)).where(F.col("city") != "")
+    """Groups of city spellings that differ only in case or spacing, with line counts.
+
+    Cities are read as the city ranking reads them: postal codes count as '' and, like
+    empty cities, are left out."""
+    cities = (profile_cities(profile_lines(spark, tables_dir))
+              .select(T.blank_if_all_digits(F.col("city")).alias("city")).where(F.col("city") != ""))
     norm = F.btrim(F.regexp_replace(F.lower(F.col("city")), r"\s+", " "))
     spellings = cities.groupBy(norm.alias("norm"), "city").agg(F.count(F.lit(1)).alias("lines"))
     variants = F.count(F.lit(1)).over(Window.partitionBy("norm"))
@@ -146,5 +150,5 @@ SELECT 'users', user_id, city FROM ({_PROFILE_CITIES})
 CITY_NAME_VARIANTS_SQL = f"""
 SELECT norm, city, lines, count(*) OVER (PARTITION BY norm)::BIGINT AS variants FROM (
   SELECT trim(regexp_replace(lower(city), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g')) AS norm, city, count(*)::BIGINT AS lines
-  FROM ({_PROFILE_CITIES}) WHERE city <> '' GROUP BY 1, 2)
+  FROM (SELECT {S.blank_if_digits('city')} AS city FROM ({_PROFILE_CITIES})) WHERE city <> '' GROUP BY 1, 2)
 """
