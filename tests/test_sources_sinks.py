@@ -95,3 +95,21 @@ def test_archive_replaces_only_touched_days(spark, tmp_path):
     newer = spark.createDataFrame([("f2", 1, 12, "v", t(2009, 9, 17, 5))], df.schema)
     after = sorted(map(tuple, archive_tweets(spark, newer, path).collect()))
     assert [r[0] for r in after] == ["f1", "f2"]
+
+
+def test_write_tweet_ingest_tables_and_counts(spark, sf001, tmp_path):
+    from tweetlens.plans.ingest import (ingest_tweet_lines, quarantine_tweet_lines, write_profile_ingest,
+                                        write_tweet_ingest, ingest_profiles)
+    from tweetlens.sources.tables import PROFILE_DUMP, TWEET_FEED, load
+
+    out = str(tmp_path / "ingest")
+    counts = write_tweet_ingest(spark, load(spark, sf001, TWEET_FEED, "src_file", "line_no", "landed_at", "value"), out)
+    tweets = spark.read.parquet(f"{out}/tweets")
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert counts["parsed"] == tweets.count() == ingest_tweet_lines(spark, sf001).count()
+    assert counts["quarantined"] == bad.count() == quarantine_tweet_lines(spark, sf001).count()
+    assert counts["read"] == counts["parsed"] + counts["quarantined"]
+    pcounts = write_profile_ingest(spark, load(spark, sf001, PROFILE_DUMP, "src_file", "line_no", "value"),
+                                   str(tmp_path / "profiles"))
+    assert spark.read.parquet(str(tmp_path / "profiles" / "profiles")).count() == ingest_profiles(spark, sf001).count()
+    assert pcounts["read"] >= pcounts["usable"]

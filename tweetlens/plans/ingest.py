@@ -77,6 +77,32 @@ def quarantine_tweet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined(parse_lines(distinct_lines(_feed(spark, tables_dir))))
 
 
+def write_tweet_ingest(spark: SparkSession, feed: DataFrame, out_dir: str) -> dict[str, int]:
+    """Ingest ``feed`` into ``out_dir/tweets`` and ``out_dir/quarantine`` (Parquet, new
+    folders) and return the counts of read, parsed and quarantined lines.
+
+    The parsed lines are written to a checkpoint once, so both tables and the counts come
+    from the same parse."""
+    parsed = parse_lines(distinct_lines(feed)).checkpoint()
+    well_formed(parsed).write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/tweets")
+    quarantined(parsed).write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/quarantine")
+    row = parsed.agg(F.count(F.lit(1)).alias("read"), F.count(F.when(F.col("reason").isNull(), 1)).alias("parsed"),
+                     F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined")).first()
+    return row.asDict()
+
+
+def write_profile_ingest(spark: SparkSession, dump: DataFrame, out_dir: str) -> dict[str, int]:
+    """Write the profile table and the quarantine of lines without a user id to new folders
+    under ``out_dir``; return the counts."""
+    parsed = parse_profile_lines(dump).checkpoint()
+    profiles = ingest_profiles_of_dump(parsed.where(F.col("user_id").isNotNull()).select(*dump.columns))
+    profiles.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/profiles")
+    rejected = parsed.where(F.col("user_id").isNull()).select("src_file", "line_no", "value")
+    rejected.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/quarantine")
+    row = parsed.agg(F.count(F.lit(1)).alias("read"), F.count("user_id").alias("usable")).first()
+    return row.asDict()
+
+
 def dedupe_tweets_of_feed(feed: DataFrame) -> DataFrame:
     """One row per tweet id: the earliest landed copy (then smallest file, then line).
 
