@@ -31,7 +31,11 @@ def _reason(value: Column) -> tuple[Column, dict[str, Column]]:
     user_id = T.java_trim(F.get(f, 0))
     tweet_id = F.when(F.get(f, 1).rlike(T.ALL_DIGITS), F.get(f, 1).try_cast("bigint"))
     created_at = parse_created_at(F.get(f, 3))
-    reason = (F.when(T.is_blank(value), "blank")
+    ok = ((F.size(f) == 4) & user_id.rlike(T.ALL_DIGITS) & tweet_id.isNotNull() & created_at.isNotNull())
+    # A well-formed line is never blank, so testing it first leaves the order of reasons
+    # unchanged and spares the full-line trim for the common case.
+    reason = (F.when(ok, F.lit(None).cast("string"))
+              .when(T.is_blank(value), "blank")
               .when(F.size(f) != 4, "fields")
               .when(~user_id.rlike(T.ALL_DIGITS), "user_id")
               .when(tweet_id.isNull(), "tweet_id")

@@ -77,12 +77,14 @@ def extract_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def day_tokens(lines: DataFrame, col: str = "value") -> DataFrame:
-    """Date-shaped tokens of field 3 of each non-blank line with at least four fields."""
-    fields = T.split_tabs_trailing_dropped(F.col(col))
-    stamped = (lines.where(~T.is_blank(F.col(col)))
-               .select(fields.alias("f"))
-               .where(F.size("f") >= 4)
-               .select(F.explode(T.tokens(F.get(F.col("f"), 3))).alias("tok")))
+    """Date-shaped, trimmed tokens of field 3 of each non-blank line with at least four
+    fields (trailing empty fields not counted).
+
+    Neither condition needs its own test: a blank line has no digits, and a line whose
+    field 3 is empty (the only way trailing empty fields could matter) has no tokens there.
+    So field 3 of a plain tab split is taken directly, with no full-line trim or regex."""
+    field3 = F.get(T.split_tabs(F.col(col)), 3)
+    stamped = lines.select(F.explode(T.tokens(field3)).alias("tok"))
     return (stamped.select(T.java_trim(F.col("tok")).alias("day"))
             .where(F.col("day").rlike(T.DAY_SHAPE)))
 
