@@ -114,3 +114,8 @@ def test_line_operators(spark, tweets):
     assert rows(L.extract_first_mention(spark.createDataFrame([("rt@carol via @dave",)], "f string"), "f")) \
         == [("@dave",)]
     assert rows(L.project_columns(fields, {"tweet_id": "id"}).limit(1)) == [("100",)]
+
+
+def test_cities_without_unknown(tweets, users):
+    got = rows(C.top_cities_of_lines(tweets, users, keep_unknown=False))
+    assert [c for c, _ in got] == ["Los Angeles", "Chicago", "West Los Angeles", "los angeles", "Boston"]

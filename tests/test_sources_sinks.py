@@ -113,3 +113,10 @@ def test_write_tweet_ingest_tables_and_counts(spark, sf001, tmp_path):
                                    str(tmp_path / "profiles"))
     assert spark.read.parquet(str(tmp_path / "profiles" / "profiles")).count() == ingest_profiles(spark, sf001).count()
     assert pcounts["read"] >= pcounts["usable"]
+
+
+def test_quoted_tsv_option(spark, tmp_path):
+    folder = str(tmp_path / "quoted")
+    _write(folder, "q.tsv", ['1\t100\t"a\tb"\t2009-09-16 00:00:00', "2\t101\tplain\t2009-09-16 01:00:00"])
+    got = sorted(map(tuple, read_tweets(spark, folder, quote='"').collect()))
+    assert got == [("1", "100", "a\tb", "2009-09-16 00:00:00"), ("2", "101", "plain", "2009-09-16 01:00:00")]

@@ -46,19 +46,30 @@ def one_city_per_user_of_lines(lines: DataFrame) -> DataFrame:
     return cities.groupBy("user_id").agg(F.max("city").alias("city"))
 
 
-def user_counts_with_city_of_lines(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Full outer match of tweets per user with one city per user: ``user_id, city, n``."""
-    joined = tweets_per_user(tweets).join(one_city_per_user_of_lines(profiles), "user_id", "full")
+def join_counts_cities(counts: DataFrame, cities: DataFrame) -> DataFrame:
+    """Full outer match of ``user_id, n`` counts with ``user_id, city``: users without a
+    profile get city '', profiled users without tweets get n = 0."""
+    joined = counts.join(cities, "user_id", "full")
     return joined.select("user_id", F.coalesce(F.col("city"), F.lit("")).alias("city"),
                          F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
+def user_counts_with_city_of_lines(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Full outer match of tweets per user with one city per user: ``user_id, city, n``."""
+    return join_counts_cities(tweets_per_user(tweets), one_city_per_user_of_lines(profiles))
+
+
 def city_totals_of_lines(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
     return sum_by(user_counts_with_city_of_lines(tweets, profiles), "city", "n")
 
 
-def top_cities_of_lines(tweets: DataFrame, profiles: DataFrame, k: int = 11) -> DataFrame:
-    return top_k(city_totals_of_lines(tweets, profiles), "city", k)
+def top_cities_of_lines(tweets: DataFrame, profiles: DataFrame, k: int = 11, keep_unknown: bool = True) -> DataFrame:
+    """The ``k`` largest city totals; ``keep_unknown=False`` leaves out the '' city that
+    pools users without a usable profile."""
+    totals = city_totals_of_lines(tweets, profiles)
+    if not keep_unknown:
+        totals = totals.where(F.col("city") != "")
+    return top_k(totals, "city", k)
 
 
 def extract_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,9 +93,9 @@ def city_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_totals_of_lines(tweet_lines(spark, tables_dir), profile_lines(spark, tables_dir))
 
 
-def top_cities(spark: SparkSession, tables_dir: str, k: int = 11) -> DataFrame:
+def top_cities(spark: SparkSession, tables_dir: str, k: int = 11, keep_unknown: bool = True) -> DataFrame:
     """The ``k`` cities whose users tweet most; users without a profile pool under ''."""
-    return top_cities_of_lines(tweet_lines(spark, tables_dir), profile_lines(spark, tables_dir), k)
+    return top_cities_of_lines(tweet_lines(spark, tables_dir), profile_lines(spark, tables_dir), k, keep_unknown)
 
 
 def union_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:

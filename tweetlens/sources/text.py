@@ -34,14 +34,26 @@ def _read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return read_lines(spark, path).where(F.col("value") != "").select(*cols)
 
 
-def read_tweets(spark: SparkSession, path: str) -> DataFrame:
+def _read_quoted_tsv(spark: SparkSession, path: str, schema: StructType, quote: str) -> DataFrame:
+    """Files written with CSV quoting: Spark's CSV source with the quote character."""
+    return (spark.read.schema(schema).option("sep", "\t").option("header", "false").option("quote", quote)
+            .option("lineSep", "\n").option("mode", "PERMISSIVE").option("recursiveFileLookup", "true").csv(path))
+
+
+def read_tweets(spark: SparkSession, path: str, quote: str | None = None) -> DataFrame:
     """Tweet files as ``user_id, tweet_id, text, created_at`` strings.
 
-    No quote handling: tweet text can open a quote it never closes. Missing and empty
-    fields are null, fields past the fourth are ignored and empty lines are skipped."""
+    By default there is no quote handling, because tweet text can open a quote it never
+    closes. Missing and empty fields are null, fields past the fourth are ignored and
+    empty lines are skipped. Pass ``quote='"'`` for files written with CSV quoting; Spark's
+    CSV source then also skips lines made only of white space."""
+    if quote:
+        return _read_quoted_tsv(spark, path, TWEET_SCHEMA, quote)
     return _read_tsv(spark, path, TWEET_SCHEMA)
 
 
-def read_users(spark: SparkSession, path: str) -> DataFrame:
+def read_users(spark: SparkSession, path: str, quote: str | None = None) -> DataFrame:
     """Profile files as ``user_id, location`` strings, with the same rules as tweets."""
+    if quote:
+        return _read_quoted_tsv(spark, path, USER_SCHEMA, quote)
     return _read_tsv(spark, path, USER_SCHEMA)
