@@ -30,3 +30,10 @@ def parse_created_at(created_at: Column) -> Column:
     """The timestamp of a well-formed ``created_at`` field, else null (no zone shift)."""
     body = F.translate(F.substring(created_at, 1, 19), "T", " ")
     return F.when(created_at.rlike(TIMESTAMP_SHAPE), body.try_cast("timestamp_ntz"))
+
+
+def ntz_lit(value) -> Column:
+    """A zone-free timestamp literal. A Python ``datetime`` passed to ``F.lit`` becomes a
+    zoned timestamp and would shift with the session time zone when compared with a
+    zone-free column; a string cast to ``timestamp_ntz`` does not."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -18,12 +18,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tweetlens.functions.dates import ntz_lit
+
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a zone-free timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts.cast("timestamp_ntz"))
+    return F.timestamp_diff("MICROSECOND", ntz_lit(_EPOCH), ts.cast("timestamp_ntz"))
 
 
 def sessionize(events: DataFrame, key: str, ts: str, tiebreak: str, gap_micros: int,

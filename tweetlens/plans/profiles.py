@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlens.functions import text as T
+from tweetlens.functions.dates import ntz_lit
 from tweetlens.operators.sequences import with_next
 from tweetlens.plans import sqltext as S
 from tweetlens.plans.ingest import INGEST_PROFILES_SQL, ingest_profiles
@@ -79,7 +80,7 @@ def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_as_of(spark: SparkSession, tables_dir: str, at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each user's location as it stood at ``at``: the last version valid from at or before it."""
     versions = profile_versions(ingest_profiles(spark, tables_dir), _edits(spark, tables_dir))
-    known = versions.where(F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(at)))
+    known = versions.where(F.col("valid_from").isNull() | (F.col("valid_from") <= ntz_lit(at)))
     order = F.struct(F.col("valid_from").isNotNull().alias("dated"), F.col("valid_from"),
                      F.coalesce(F.col("update_id"), F.lit(-(2 ** 62))).alias("uid"), F.col("op"), F.col("location"))
     picked = known.groupBy("user_id").agg(F.max(order).alias("v"))

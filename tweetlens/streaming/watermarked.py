@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tweetlens.functions import text as T
+from tweetlens.functions.dates import ntz_lit
 from tweetlens.operators.sequences import epoch_micros
 from tweetlens.plans.activity import hour_of
 from tweetlens.plans.ingest import parse_lines
@@ -59,7 +60,7 @@ def arrivals_with_watermark(spark: SparkSession, batch: DataFrame, root: str, ba
     earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
     before = F.max("m").over(earlier)
     if carried_max is not None:
-        before = F.greatest(F.coalesce(before, F.lit(carried_max)), F.lit(carried_max))
+        before = F.greatest(F.coalesce(before, ntz_lit(carried_max)), ntz_lit(carried_max))
     marks = per_arrival.select("landed_at", (before - F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS"))
                                .alias("watermark"))
     marked = lines.join(F.broadcast(marks), "landed_at")
@@ -99,10 +100,10 @@ class HourlyHashtagCounts:
         new_max = state.first()["max_created"]
         if new_max is not None:
             new_mark = new_max - self.delay
-            closing = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(new_mark)
+            closing = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= ntz_lit(new_mark)
             days = None
             if old_mark is not None:
-                closing = closing & (F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(old_mark))
+                closing = closing & (F.col("window_start") + F.expr("INTERVAL 1 HOUR") > ntz_lit(old_mark))
                 first, last = (old_mark - dt.timedelta(hours=1)).date(), (new_mark - dt.timedelta(hours=1)).date()
                 days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
             closed = self.counts(before=batch_id + 1, days=days).where(closing)
@@ -161,7 +162,7 @@ class StreamingSessions:
         known = read_batches(self.spark, f"{self.root}/ids",
                              "tweet_id long, created_at timestamp_ntz, created_day date", batch_id)
         if lowest is not None:
-            known = known.where((F.col("created_day") >= F.lit(lowest.date())) & (F.col("created_at") >= F.lit(lowest)))
+            known = known.where((F.col("created_day") >= F.lit(lowest.date())) & (F.col("created_at") >= ntz_lit(lowest)))
         new_tweets = (first_copy.select("tweet_id", "f.user_id", "f.created_at")
                       .join(known.select("tweet_id"), "tweet_id", "left_anti")).persist()
         write_batch(new_tweets.select("tweet_id", "created_at", F.col("created_at").cast("date").alias("created_day")),
@@ -174,7 +175,7 @@ class StreamingSessions:
         new_max = state.first()["max_created"]
         if new_max is not None:
             horizon = new_max - self.delay - self.gap
-            done = F.col("end_at") < F.lit(horizon)
+            done = F.col("end_at") < ntz_lit(horizon)
             write_batch(merged.where(done), f"{self.root}/closed", batch_id)
             write_batch(merged.where(~done), f"{self.root}/open", batch_id)
         else:
@@ -243,7 +244,7 @@ class TrendingAlerts:
         per_hour = 3600 // step
         first = F.floor(epoch_micros(ts) / F.lit(step * 1_000_000)) * step
         starts = F.transform(F.sequence(F.lit(0), F.lit(per_hour - 1)), lambda k: first - k * step)
-        origin = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+        origin = ntz_lit(dt.datetime(1970, 1, 1))
         return F.transform(starts, lambda s: F.timestamp_add("SECOND", s, origin))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
