@@ -19,6 +19,10 @@ from tweetlens.plans.ingest import DEDUPE_TWEETS_SQL, INGEST_PROFILES_SQL, inges
 
 HOUR_MICROS = 3_600_000_000
 
+#: Room for any day number from 1970 - 5000 years to 1970 + 5000 years when a count and a
+#: day are packed into one bigint.
+DAY_SLOTS = 4_000_000
+
 
 def hour_of(ts: Column) -> Column:
     """A zone-free timestamp truncated to its hour."""
@@ -112,15 +116,21 @@ def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_day = tw.groupBy("user_id", "day").agg(
         F.count(F.lit(1)).alias("n"), F.min("created_at").alias("lo"), F.max("created_at").alias("hi"),
         F.sum("rt").alias("rt"), F.sum("tags").alias("tags"))
-    busiest = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("day")))
+    # The busiest day packed into one bigint, count first, then the earlier day larger, so a
+    # plain max (a hash aggregate, unlike a max over a struct) picks it.
+    day_no = F.datediff(F.col("day"), F.lit(dt.date(1970, 1, 1))).cast("bigint")
+    packed = F.col("n").cast("bigint") * F.lit(DAY_SLOTS) + (F.lit(DAY_SLOTS // 2) - day_no)
     per_user = per_day.groupBy("user_id").agg(
         F.sum("n").cast("bigint").alias("tweets"), F.min("lo").alias("first_at"), F.max("hi").alias("last_at"),
         F.count(F.lit(1)).alias("active_days"), F.sum("rt").cast("bigint").alias("retweets"),
-        F.sum("tags").cast("bigint").alias("hashtags"), busiest.alias("b"))
+        F.sum("tags").cast("bigint").alias("hashtags"), F.max(packed).alias("b"))
     cities = ingest_profiles(spark, tables_dir).select("user_id", "city")
+    busiest_day = F.date_add(F.lit(dt.date(1970, 1, 1)),
+                             (F.lit(DAY_SLOTS // 2) - F.pmod(F.col("b"), F.lit(DAY_SLOTS))).cast("int"))
     return per_user.join(cities, "user_id", "left").select(
         "user_id", "tweets", "first_at", "last_at", "active_days", "retweets", "hashtags",
-        F.col("b.day").alias("busiest_day"), (-F.col("b.neg_n")).cast("bigint").alias("busiest_n"), "city")
+        busiest_day.alias("busiest_day"), F.floor(F.col("b") / F.lit(DAY_SLOTS)).cast("bigint").alias("busiest_n"),
+        "city")
 
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
