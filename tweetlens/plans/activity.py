@@ -54,7 +54,7 @@ def retweet_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tweet_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tweets per ten-character bucket of text length (in code points)."""
     length = F.length(F.col("text"))
-    tw = tweets(spark, tables_dir).select(length.alias("len"))
+    tw = tweets(spark, tables_dir, "text").select(length.alias("len"))
     return tw.groupBy((F.floor(F.col("len") / 10) * 10).cast("int").alias("bucket")).agg(
         F.count(F.lit(1)).alias("tweets"), F.count(F.when(F.col("len") > 140, 1)).alias("over_140"))
 
@@ -71,7 +71,7 @@ def _day_span(user_days: DataFrame) -> tuple[dt.date | None, dt.date | None]:
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every day from the first to the last tweet day: tweets, daily active authors,
     authors active over the trailing seven days, and authors tweeting for the first time."""
-    tw = tweets(spark, tables_dir)
+    tw = tweets(spark, tables_dir, "user_id", "created_at")
     user_days = _user_days(tw)
     lo, hi = _day_span(user_days)
     calendar = spark.createDataFrame([], "day date") if lo is None else spark.sql(
@@ -92,7 +92,7 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_retention_cohorts(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
     """Per first-tweet day (cohort) and offset k < ``days``: cohort size and how many of its
     authors tweeted on cohort + k, for every cohort + k up to the last tweet day."""
-    user_days = _user_days(tweets(spark, tables_dir))
+    user_days = _user_days(tweets(spark, tables_dir, "user_id", "created_at"))
     _, last = _day_span(user_days)
     firsts = user_days.groupBy("user_id").agg(F.min("day").alias("cohort"))
     sizes = firsts.groupBy("cohort").agg(F.count(F.lit(1)).alias("users"))
@@ -146,12 +146,12 @@ def sessions_of_tweets(tw: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> D
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each author's tweets split into sessions by gaps of more than 30 minutes."""
-    return sessions_of_tweets(tweets(spark, tables_dir))
+    return sessions_of_tweets(tweets(spark, tables_dir, "user_id", "created_at"))
 
 
 def bursty_authors(spark: SparkSession, tables_dir: str, threshold: int = 20) -> DataFrame:
     """Authors with at least ``threshold`` tweets inside some one-hour span."""
-    tw = tweets(spark, tables_dir).select("user_id", "created_at")
+    tw = tweets(spark, tables_dir, "user_id", "created_at").select("user_id", "created_at")
     counted = count_in_following_window(tw, "user_id", "created_at", HOUR_MICROS, "w")
     per_user = counted.groupBy("user_id").agg(
         F.max("w").cast("bigint").alias("max_per_hour"), F.count(F.lit(1)).alias("tweets"),
@@ -163,7 +163,7 @@ def approx_user_activity_quantiles(spark: SparkSession, tables_dir: str,
                                    qs: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999),
                                    accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of tweets per author (rank error at most 1/``accuracy``)."""
-    per_user = tweets(spark, tables_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_user = tweets(spark, tables_dir, "user_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     values = per_user.agg(F.percentile_approx("n", list(qs), accuracy).alias("v"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("value"))
     return (values.select(F.explode(pairs).alias("p"))
@@ -185,7 +185,7 @@ def top_active_users_per_city(spark: SparkSession, tables_dir: str, start=dt.dat
     from tweetlens.operators.relational import top_k_per_group
 
     day = F.col("created_at").cast("date")
-    per_user = (tweets(spark, tables_dir).where(day.between(F.lit(start), F.lit(end)))
+    per_user = (tweets(spark, tables_dir, "user_id", "created_at").where(day.between(F.lit(start), F.lit(end)))
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
     cities = ingest_profiles(spark, tables_dir).where(F.col("city").isNotNull()).select("user_id", "city")
     ranked = top_k_per_group(per_user.join(cities, "user_id"), "city", [F.col("n").desc(), F.col("user_id").asc()], k)
@@ -194,7 +194,7 @@ def top_active_users_per_city(spark: SparkSession, tables_dir: str, start=dt.dat
 
 def city_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tweets and distinct authors per (city, tweet day); '' for authors without a city."""
-    per_user_day = (tweets(spark, tables_dir)
+    per_user_day = (tweets(spark, tables_dir, "user_id", "created_at")
                     .groupBy("user_id", F.col("created_at").cast("date").alias("day"))
                     .agg(F.count(F.lit(1)).alias("n")))
     cities = ingest_profiles(spark, tables_dir).select("user_id", "city")

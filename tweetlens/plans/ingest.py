@@ -107,15 +107,17 @@ def write_profile_ingest(spark: SparkSession, dump: DataFrame, out_dir: str) ->
     return row.asDict()
 
 
-def dedupe_tweets_of_feed(feed: DataFrame) -> DataFrame:
+def dedupe_tweets_of_feed(feed: DataFrame, carry: tuple[str, ...] = ("user_id", "text", "created_at")) -> DataFrame:
     """One row per tweet id: the earliest landed copy (then smallest file, then line).
 
     ``copies`` counts every well-formed row carrying the id, redelivered rows included, so
-    the raw rows are aggregated directly, without a separate line-level dedupe."""
+    the raw rows are aggregated directly, without a separate line-level dedupe. Only the
+    ``carry`` columns travel with the chosen copy: the struct an aggregate keeps cannot be
+    pruned later, so a report that needs no text should not carry it through the shuffle."""
     parsed = parse_lines(feed).where(F.col("reason").isNull())
-    first = F.min(F.struct("landed_at", "src_file", "line_no", "user_id", "text", "created_at"))
+    first = F.min(F.struct("landed_at", "src_file", "line_no", *carry))
     agg = parsed.groupBy("tweet_id").agg(first.alias("f"), F.count(F.lit(1)).alias("copies"))
-    return agg.select("tweet_id", "f.user_id", "f.text", "f.created_at", "f.src_file", "f.line_no", "copies")
+    return agg.select("tweet_id", *[f"f.{c}" for c in carry], "f.src_file", "f.line_no", "copies")
 
 
 def dedupe_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,9 +125,11 @@ def dedupe_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_tweets_of_feed(_feed(spark, tables_dir))
 
 
-def tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The deduplicated tweets most reports start from: ``tweet_id, user_id, text, created_at``."""
-    return dedupe_tweets(spark, tables_dir).select("tweet_id", "user_id", "text", "created_at")
+def tweets(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The deduplicated tweets most reports start from: ``tweet_id`` and ``columns`` (by
+    default ``user_id, text, created_at``)."""
+    carry = columns or ("user_id", "text", "created_at")
+    return dedupe_tweets_of_feed(_feed(spark, tables_dir), tuple(carry)).select("tweet_id", *carry)
 
 
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
