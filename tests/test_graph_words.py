@@ -17,6 +17,7 @@ from tweetlens.plans.ingest import DEDUPE_TWEETS_SQL
 SQL_CASES = {
     "link_domains": (W.link_domains, W.LINK_DOMAINS_SQL),
     "author_mention_edges": (W.author_mention_edges, W.AUTHOR_MENTION_EDGES_SQL),
+    "top_mentions_per_day": (W.top_mentions_per_day, W.TOP_MENTIONS_PER_DAY_SQL),
     "handle_mention_graph": (G.handle_mention_graph, G.HANDLE_MENTION_GRAPH_SQL),
 }
 
