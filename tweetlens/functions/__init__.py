@@ -1,0 +1 @@
+"""Column expressions for the text and time rules shared by every job."""

@@ -1,0 +1 @@
+"""Reusable DataFrame -> DataFrame steps: counting, ranking, joins, sequences, line transforms."""

@@ -1,0 +1 @@
+"""The jobs: each is callable as ``job(spark, tables_dir, ...)`` and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed files, exactly once across restarts."""
