@@ -43,3 +43,12 @@ def test_bursty_authors_at_scale(spark):
 
     tables_dir = f"{data_root()}/sf0.1"
     assert_same_rows(V.bursty_authors(spark, tables_dir), tables_dir, V.BURSTY_AUTHORS_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_bursty_authors_at_a_lower_threshold(spark, request, tables):
+    """Twenty tweets an hour is rare in the small tables; five exercises the same rule."""
+    tables_dir = request.getfixturevalue(tables)
+    sql = V.BURSTY_AUTHORS_SQL.replace("HAVING max(w) >= 20", "HAVING max(w) >= 5")
+    assert sql != V.BURSTY_AUTHORS_SQL
+    assert_same_rows(V.bursty_authors(spark, tables_dir, threshold=5), tables_dir, sql)
