@@ -29,6 +29,7 @@ def hashtag_occurrences(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def hashtag_counts_of_lines(lines: DataFrame) -> DataFrame:
+    """Every hashtag in ``lines`` with its occurrence count."""
     return count_by(hashtag_occurrences(lines), "hashtag")
 
 
@@ -38,6 +39,7 @@ def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_hashtags_of_lines(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most used hashtags of ``lines``, count descending, ties by hashtag."""
     return top_k(hashtag_counts_of_lines(lines), "hashtag", k)
 
 
@@ -90,6 +92,7 @@ def day_tokens(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def day_counts_of_lines(lines: DataFrame) -> DataFrame:
+    """Every day token of ``lines`` with its count."""
     return count_by(day_tokens(lines), "day")
 
 
@@ -99,6 +102,7 @@ def day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_days_of_lines(lines: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` days with the most date tokens in ``lines``."""
     return top_k(day_counts_of_lines(lines), "day", k)
 
 
@@ -118,6 +122,7 @@ def mention_handles(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def mention_counts_of_lines(lines: DataFrame) -> DataFrame:
+    """Every mentioned handle of ``lines`` with its count."""
     return count_by(mention_handles(lines), "handle")
 
 
@@ -127,6 +132,7 @@ def mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_mentions_of_lines(lines: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most mentioned handles of ``lines``."""
     return top_k(mention_counts_of_lines(lines), "handle", k)
 
 
@@ -156,6 +162,7 @@ def retweet_handles(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def retweet_counts_of_lines(lines: DataFrame) -> DataFrame:
+    """Every handle credited by a retweet field of ``lines`` with its count."""
     return count_by(retweet_handles(lines), "handle")
 
 
@@ -165,6 +172,7 @@ def retweet_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_retweeted_users_of_lines(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` handles most often credited by retweet fields of ``lines``."""
     return top_k(retweet_counts_of_lines(lines), "handle", k)
 
 
