@@ -55,3 +55,13 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     got = sorted(map(tuple, salted_join(big, small, "user_id", salts=8).select("user_id", "v", "p").collect()))
     want = sorted(map(tuple, big.join(small, "user_id").select("user_id", "v", "p").collect()))
     assert got == want and len(got) == 6000 + 100
+
+
+def test_hot_keys_stay_within_their_bound(spark):
+    from tweetlens.operators.joins import hot_keys
+
+    # Made-up keys: one holds half the rows, the rest are spread thinly.
+    rows = [("hot",)] * 5000 + [(f"k{i % 2000}",) for i in range(5000)]
+    df = spark.createDataFrame(rows, "user_id string")
+    got = [r.user_id for r in hot_keys(df, "user_id", share=0.01).collect()]
+    assert got == ["hot"] and len(got) <= 100
