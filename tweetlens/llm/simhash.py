@@ -166,3 +166,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-copies that every document belongs to."""
     return near_duplicates(load(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, columns unchanged, of the smallest ``doc_id`` in each group of near-copies."""
+    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
