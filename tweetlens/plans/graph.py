@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlens.functions import text as T
+from tweetlens.operators.components import connected
 from tweetlens.plans import sqltext as S
 from tweetlens.plans.ingest import DEDUPE_TWEETS_SQL, tweets
 from tweetlens.plans.words import tweet_mentions
@@ -72,32 +73,16 @@ def handle_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagerank(spark, handle_mention_graph(spark, tables_dir))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``handle, component, size``: the component is named by its smallest handle.
-
-    Each round every node takes the smallest label among itself and its neighbours; rounds
-    stop when no label changes, after at most the graph's diameter."""
-    work_dir(spark)
-    both = (edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct()).checkpoint()
-    labels = _nodes(edges).select("handle", F.col("handle").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (both.join(labels.select(F.col("handle").alias("src"), "label"), "src")
-                   .groupBy("dst").agg(F.min("label").alias("offer")))
-        new = (labels.join(offered.withColumnRenamed("dst", "handle"), "handle", "left")
-               .select("handle", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
-                       "label").toDF("handle", "label", "old")).checkpoint()
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("handle", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("handle", F.col("label").alias("component"), "size")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``handle, component, size``: the component is named by its smallest handle."""
+    labels = connected(edges).toDF("handle", "component")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("handle", "component", "size")
 
 
 def handle_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of handles linked by retweet mentions, directions ignored."""
-    return connected_components(spark, handle_mention_graph(spark, tables_dir))
+    return connected_components(handle_mention_graph(spark, tables_dir))
 
 
 # ------------------------------------------------ result stated in SQL (DuckDB)

@@ -38,7 +38,7 @@ def hashtag_topic_clusters(spark: SparkSession, tables_dir: str, min_tweets: int
     signatures = minhash_signatures(features, "hashtag", "feature", bands * rows).checkpoint()
     pairs = similar_pairs(signatures, "hashtag", bands, rows, threshold)
     edges = pairs.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), F.lit(1).alias("weight"))
-    grouped = connected_components(spark, edges)
+    grouped = connected_components(edges)
     return (frequent.join(grouped.withColumnRenamed("handle", "hashtag"), "hashtag", "left")
             .select("hashtag", F.coalesce("component", "hashtag").alias("topic"),
                     F.coalesce("size", F.lit(1)).cast("bigint").alias("topic_size"), "tweets"))

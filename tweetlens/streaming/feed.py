@@ -2,7 +2,7 @@
 
 Files are taken in the order they appear (modification time), ``files_per_batch`` at a
 time; a file path seen once is never read again, so a file landing again under the same
-name adds nothing.
+name adds nothing. A file is read however old its modification time is.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ UPDATES_SCHEMA = ("update_id long, user_id string, location string, op string, u
 
 
 def landed_files(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+              .option("maxFileAge", "36500d"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)
