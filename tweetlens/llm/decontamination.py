@@ -11,8 +11,8 @@ from tweetlens.sources.tables import load
 
 #: Words per window; a shorter benchmark item is one window of all its words.
 WINDOW_WORDS = 13
-#: ASCII letters and digits and every character beyond ASCII make words.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between words: anything in ASCII but letters and digits.
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Documents are scanned in blocks of so many words, so a very long text never expands at once.
 BLOCK_WORDS = 4096
 #: Window text broadcast to the executors at once. A larger benchmark is looked up in several passes.
@@ -22,17 +22,22 @@ BROADCAST_BYTES = 64_000_000
 def words(text: Column) -> Column:
     """The words of a text with A-Z in lower case; null has none."""
     lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.coalesce(lower, F.lit("")), F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(F.coalesce(lower, F.lit("")), BETWEEN), "")
+
+
+def _windows(words_: Column, n: int) -> Column:
+    """All runs of ``n`` words, one for each word that starts one, as space-joined strings."""
+    run = rf"(?=((?:[^ ]++ ){{{n - 1}}}[^ ]++))[^ ]++ ?"
+    return F.regexp_extract_all(F.array_join(words_, " "), F.lit(run), F.lit(1))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """``window, n, items``: each distinct window, its word count and the sorted items that hold it."""
-    n = F.least(F.size("w"), F.lit(WINDOW_WORDS))
+    whole = F.array(F.array_join("w", " "))
     return (benchmark.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("w"))
             .where(F.size("w") > 0)
-            .select("item", n.alias("n"), F.explode(
-                F.transform(F.sequence(F.lit(1), F.size("w") - n + 1),
-                            lambda i: F.array_join(F.slice("w", i, n), " "))).alias("window"))
+            .select("item", F.least(F.size("w"), F.lit(WINDOW_WORDS)).alias("n"), F.explode(
+                F.when(F.size("w") < WINDOW_WORDS, whole).otherwise(_windows(F.col("w"), WINDOW_WORDS))).alias("window"))
             .groupBy("window", "n").agg(F.sort_array(F.collect_set("item")).alias("items")))
 
 
@@ -41,18 +46,14 @@ def _occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
     size = windows.agg(F.sum(F.octet_length("window") + F.octet_length(F.array_join("items", " ")) + 64),
                        F.sort_array(F.collect_set("n"))).first()
     passes = -(-(size[0] or 0) // BROADCAST_BYTES) or 1
-    blocks = (docs.select("doc_id", words(F.col("text")).alias("w")).where(F.size("w") > 0)
+    blocks = (docs.select("doc_id", F.explode(F.array(words(F.col("text")))).alias("w")).where(F.size("w") > 0)
               .select("doc_id", F.posexplode(
                   F.transform(F.sequence(F.lit(0), F.floor((F.size("w") - 1) / BLOCK_WORDS).cast("int")),
                               lambda b: F.slice("w", b * BLOCK_WORDS + 1, BLOCK_WORDS + WINDOW_WORDS - 1)))
                       .alias("block", "w")))
     found = None
     for n in size[1] or [WINDOW_WORDS]:
-        starts = F.least(F.size("w") - (n - 1), F.lit(BLOCK_WORDS))
-        scanned = (blocks.where(starts > 0)
-                   .select("doc_id", "block", F.posexplode(
-                       F.transform(F.sequence(F.lit(1), starts), lambda i: F.array_join(F.slice("w", i, n), " ")))
-                           .alias("at", "window")))
+        scanned = blocks.select("doc_id", "block", F.posexplode(_windows(F.col("w"), n)).alias("at", "window"))
         for part in range(passes):
             table = windows.where((F.col("n") == n) & (F.pmod(F.xxhash64("window"), F.lit(passes)) == part))
             hits = (scanned.join(F.broadcast(table), "window")
@@ -83,7 +84,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return F.struct((seen["hit"] + end - F.greatest(seen["end"], F.least(span["start"], end))).alias("hit"),
                         end.alias("end"))
 
-    counted = docs.select("doc_id", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("n_words"))
+    counted = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce(F.aggregate("spans", none, cover)["hit"], F.lit(0)).cast("long")
     items = F.coalesce("items", F.array().cast("array<string>"))
     return (counted.join(hits, "doc_id", "left")
