@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlens.llm.exact_dedup import one_spaced
-from tweetlens.session import work_dir
+from tweetlens.session import fresh_dir
 from tweetlens.sources.tables import load
 
 #: Of a line of more than twice as many words, one edit leaves the first or the last so many alone.
@@ -90,22 +90,22 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     document of smaller ``doc_id`` or further up. White space counts as one space when lines are
     compared. Blank lines stay, null texts stay null, and a text may end up empty. ``doc_id`` names a
     document: rows that repeat one must have the same text. An input column ``n_dropped`` is replaced."""
-    work_dir(docs.sparkSession)
-    lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .withColumn("plain", F.trim(one_spaced(F.col("line")))))
-    distinct = (lines.where("plain != ''").groupBy("plain")
-                .agg(F.min(F.struct("doc_id", "line_no", "line")).alias("kept"))
-                .select(F.struct("kept.doc_id", "kept.line_no").alias("first"), "kept.line", F.split("plain", " ").alias("w")))
-    kept = (distinct.join(near_copies(distinct.select("first", "w")), "first", "left_anti").select("first.*", "line")
-            .union(lines.where("plain = ''").select("doc_id", "line_no", "line").distinct()))
-    texts = (kept.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
-             .select("doc_id", F.array_join("lines.line", "\n").alias("cleaned"), F.size("lines").alias("n_kept")))
+    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "lines")
+    (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+     .groupBy(F.trim(one_spaced(F.col("line"))).alias("line")).agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+     .where("line != ''").write.parquet(folder))
+    distinct = spark.read.parquet(folder)
+    near = near_copies(distinct.select("first", F.split("line", " ").alias("w")))
+    kept = (distinct.select("first").join(near, "first", "left_anti")
+            .groupBy("first.doc_id").agg(F.collect_list("first.line_no").alias("kept")))
+
+    blank = F.filter(F.transform("lines", lambda line, i: F.when(F.trim(one_spaced(line)) == "", i)), lambda i: i.isNotNull())
+    stay = F.sort_array(F.concat(F.coalesce("kept", F.array().cast("array<int>")), blank))
     rows = docs.select("doc_id", F.struct(*[c for c in docs.columns if c not in ("text", "n_dropped")]).alias("row"),
-                       F.regexp_count("text", F.lit("\n")).alias("breaks"))
-    cleaned = F.when(F.col("breaks").isNotNull(), F.coalesce("cleaned", F.lit("")))
-    return (rows.join(texts, "doc_id", "left")
-            .select("row.*", cleaned.alias("text"),
-                    F.coalesce(F.col("breaks") + 1 - F.coalesce("n_kept", F.lit(0)), F.lit(0)).alias("n_dropped")))
+                       F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+    return (rows.join(kept, "doc_id", "left").withColumn("stay", stay)
+            .select("row.*", F.array_join(F.transform("stay", lambda i: F.get("lines", i)), "\n").alias("text"),
+                    F.coalesce(F.size("lines") - F.size("stay"), F.lit(0)).alias("n_dropped")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
