@@ -32,5 +32,6 @@ def connected(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
                  .where(F.col("hi") != F.col("lo")).distinct().checkpoint())
         now = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first()
         if now == seen:
-            return pairs.toDF("node", "component")
+            roots = pairs.select("lo", F.col("lo").alias("component")).distinct()
+            return pairs.union(roots).toDF("node", "component")
         seen = now
