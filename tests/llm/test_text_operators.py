@@ -193,3 +193,29 @@ def test_repeated_lines_go_exact_or_one_word_apart(spark):
     assert rows(line_dedup.without_repeated_lines(docs), "doc_id", "text", "n_dropped") == [
         (1, "a b c d\n\n" + long, 0), (2, "d c b a", 2), (3, "new line here", 1), (4, "", 2), (5, None, 0), (6, "", 0),
         (7, long.replace("w3 ", "").replace("w4 ", ""), 0)]
+
+
+def test_repeated_lines_match_all_pairs(spark):
+    rng = random.Random(3)
+    lines = [" ".join(rng.choices("abc", k=rng.randint(0, 6))) for _ in range(150)]
+    base = [f"w{i}" for i in range(21)]
+    for _ in range(40):
+        words = list(base)
+        for _ in range(rng.randint(0, 2)):
+            i = rng.randrange(len(words))
+            words[i:i + 1] = rng.choice([[], ["new"], [words[i], "more"]])
+        lines.append(" ".join(words))
+    rng.shuffle(lines)
+
+    def near(a, b):
+        if len(a) > len(b):
+            a, b = b, a
+        return len(b) - len(a) < 2 and any(a[:i] == b[:i] and (a[i:] == b[i + 1:] or a[i + 1:] == b[i + 1:])
+                                           for i in range(len(b)))
+
+    split = [line.split() for line in lines]
+    stay = [not w or not any(near(v, w) for v in split[:i] if v) for i, w in enumerate(split)]
+    docs = [(n, "\n".join(lines[n * 10:n * 10 + 10])) for n in range(19)]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame([*docs, (None, "a b\na b")], DOCS))
+    assert {r.doc_id: r.text for r in found.collect()} == {None: "a b\na b"} | {
+        n: "\n".join(x for x, kept in zip(lines[n * 10:n * 10 + 10], stay[n * 10:]) if kept) for n, _ in docs}

@@ -14,21 +14,36 @@ from tweetlens.llm.exact_dedup import one_spaced
 from tweetlens.session import fresh_dir
 from tweetlens.sources.tables import load
 
-#: Of a line of more than twice as many words, one edit leaves the first or the last so many alone.
-END_WORDS = 8
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, line_no, line`` of every line that is not blank, with single spaces."""
+    return (docs.where("doc_id IS NOT NULL")
+            .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+            .withColumn("line", F.trim(one_spaced(F.col("line")))).where("line != ''"))
+
+
+def _halves(line: Column) -> Column:
+    """Hashes of a line's first and last words, a little under half of them each.
+
+    One edit leaves the words before or after it alone, so lines one edit apart share a hash. As
+    they may differ in length by one, each line is also halved as if it were a word shorter."""
+    n = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    sizes = [F.greatest(F.floor((n - m) / 2), F.lit(0)).cast("int") for m in (1, 2)]
+    return F.array_distinct(F.array(*(
+        F.xxhash64(F.lit(side), k, F.call_function("substring_index", line, F.lit(" "), k * side))
+        for k in sizes for side in (1, -1))))
 
 
 def _xor(hashes: Column) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(h))
 
 
-def _keyed(lines: DataFrame) -> DataFrame:
-    """``first, side, key`` for every key of every line.
+def _shortened(lines: DataFrame) -> DataFrame:
+    """``first, at, key``: a hash of every line without its word ``at``, and of the whole line (-1).
 
-    Side ``r`` holds all words but one, with their positions, and meets other lines where that word
-    is replaced. Side ``d`` is the line without one word and meets the whole of a shorter line,
-    side ``s``. A line's own hash combines those of all neighbours in it, so that taking out a word
-    changes three of them, and a line of any length gets its keys in one pass."""
+    A line's hash combines those of all neighbours in it, so that taking out a word changes three
+    of them, and a line of any length gets its keys in one pass. Equal word lists have equal keys;
+    the reverse need not hold."""
     def neighbours(apart: int) -> Column:
         n = F.size("w") + 2 - apart
         bounded = F.concat(F.array(F.lit("")), "w", F.array(F.lit("")))
@@ -37,27 +52,33 @@ def _keyed(lines: DataFrame) -> DataFrame:
     def out(pair: Column, bridge: Column) -> Column:
         return F.col("whole").bitwiseXOR(pair).bitwiseXOR(bridge)
 
-    def sided(side: str, keys: Column) -> Column:
-        return F.transform(F.array_distinct(keys), lambda k: F.struct(F.lit(side).alias("side"), k.alias("key")))
+    def keyed(key: Column, at: Column) -> Column:
+        return F.struct(at.alias("at"), key.alias("key"))
 
     pairs = F.zip_with(F.slice("next", 1, F.size("w")), F.slice("next", 2, F.size("w")), lambda a, b: a.bitwiseXOR(b))
-    replaced = F.transform("placed", lambda h, i: F.xxhash64(F.col("all").bitwiseXOR(h), i, F.size("w")))
-    return (lines.withColumn("next", neighbours(1)).withColumn("placed", F.transform("w", lambda x, i: F.xxhash64(x, i)))
-            .withColumn("whole", _xor(F.col("next"))).withColumn("all", _xor(F.col("placed")))
-            .select("first", F.inline(F.concat(sided("r", replaced), sided("d", F.zip_with(pairs, neighbours(2), out)),
-                                               sided("s", F.array("whole"))))))
+    return (lines.withColumn("next", neighbours(1)).withColumn("whole", _xor(F.col("next")))
+            .select("first", F.inline(F.concat(F.array(keyed(F.col("whole"), F.lit(-1))),
+                                               F.transform(F.zip_with(pairs, neighbours(2), out), keyed)))))
+
+
+def _sided(shortened: DataFrame) -> DataFrame:
+    """``first, side, key`` with keys that hash the words themselves, from ``first, at, w``.
+
+    Side ``r`` is a line without one word, with that word's place, and meets lines where the word is
+    replaced. Side ``d`` is the same without the place and meets a shorter line as a whole, side ``s``."""
+    def sided(side: str, *of: Column) -> Column:
+        return F.struct(F.lit(side).alias("side"), F.xxhash64(*of).alias("key"))
+
+    rest = F.concat(F.slice("w", 1, F.col("at")), F.slice("w", F.col("at") + 2, F.size("w")))
+    return shortened.select("first", F.inline(F.when(F.col("at") < 0, F.array(sided("s", F.col("w")))).otherwise(
+        F.array(sided("r", rest, F.col("at")), sided("d", rest)))))
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """The distinct lines that may have a near copy: short ones, and those that share their first
-    or last words with another line."""
-    ends = (lines.where(F.size("w") >= END_WORDS)
-            .select("first", F.explode(F.array(F.xxhash64(F.lit("first"), F.slice("w", 1, END_WORDS)),
-                                               F.xxhash64(F.lit("last"), F.slice("w", -END_WORDS, END_WORDS)))).alias("end")))
-    shared = ends.groupBy("end").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    long = F.size("w") > 2 * END_WORDS
-    return lines.where(~long).union(
-        lines.where(long).join(ends.join(shared, "end").select("first").distinct(), "first", "left_semi").select(lines.columns))
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows written and read again: Spark then knows their size and broadcasts them if they are few."""
+    folder = fresh_dir(rows.sparkSession, "lines")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _one_edit(a: Column, b: Column) -> Column:
@@ -72,8 +93,9 @@ def near_copies(lines: DataFrame) -> DataFrame:
 
     ``lines`` are distinct, with their place ``first`` and words ``w``. Within a key each line is
     only held against the earliest one on the other side, never against all."""
-    lines = _candidates(lines).checkpoint()
-    keyed = _keyed(lines)
+    shortened = _shortened(lines)
+    shared = _stored(shortened.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
+    keyed = _stored(_sided(shortened.join(shared, "key", "left_semi").select("first", "at").join(lines, "first")))
     least = keyed.groupBy("key").agg(*(F.min(F.when(F.col("side") == s, F.col("first"))).alias(s) for s in "rds"))
     other = F.when(F.col("side") == "r", F.col("r")).when(F.col("side") == "d", F.col("s")).otherwise(F.col("d"))
     pairs = (keyed.join(least, "key").select("first", other.alias("earlier"))
@@ -89,18 +111,27 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     A line goes if the same line, or one that is one word edit away, stands earlier: in a
     document of smaller ``doc_id`` or further up. White space counts as one space when lines are
     compared. Blank lines stay, null texts stay null, and a text may end up empty. ``doc_id`` names a
-    document: rows that repeat one must have the same text. An input column ``n_dropped`` is replaced."""
-    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "lines")
-    (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-     .groupBy(F.trim(one_spaced(F.col("line"))).alias("line")).agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-     .where("line != ''").write.parquet(folder))
-    distinct = spark.read.parquet(folder)
-    near = near_copies(distinct.select("first", F.split("line", " ").alias("w")))
-    kept = (distinct.select("first").join(near, "first", "left_anti")
-            .groupBy("first.doc_id").agg(F.collect_list("first.line_no").alias("kept")))
+    document: rows that repeat one must have the same text, and rows without one keep theirs. An
+    input column ``n_dropped`` is replaced.
+
+    Equal lines are found by their SHA-256, so only lines that share half their words with another
+    line are read again and compared by their text."""
+    place = F.struct("doc_id", "line_no")
+    distinct = _stored(
+        _lines(docs).groupBy(F.unhex(F.sha2("line", 256)).alias("digest"))
+        .agg(F.min(F.struct("doc_id", "line_no", _halves(F.col("line")).alias("halves"))).alias("first"))
+        .select("first.*"))
+    halves = distinct.select("doc_id", "line_no", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    alike = _stored(halves.join(shared, "half", "left_semi").select("doc_id", "line_no").distinct())
+    near = near_copies(_stored(_lines(docs).join(alike, ["doc_id", "line_no"], "left_semi")
+                               .select(place.alias("first"), F.split("line", " ").alias("w"))))
+    kept = _stored(distinct.select(place.alias("first")).join(near, "first", "left_anti")
+                   .groupBy("first.doc_id").agg(F.collect_list("first.line_no").alias("kept")))
 
     blank = F.filter(F.transform("lines", lambda line, i: F.when(F.trim(one_spaced(line)) == "", i)), lambda i: i.isNotNull())
-    stay = F.sort_array(F.concat(F.coalesce("kept", F.array().cast("array<int>")), blank))
+    stay = F.when(F.col("doc_id").isNull(), F.transform("lines", lambda line, i: i)).otherwise(
+        F.sort_array(F.concat(F.coalesce("kept", F.array().cast("array<int>")), blank)))
     rows = docs.select("doc_id", F.struct(*[c for c in docs.columns if c not in ("text", "n_dropped")]).alias("row"),
                        F.explode(F.array(F.split("text", "\n"))).alias("lines"))
     return (rows.join(kept, "doc_id", "left").withColumn("stay", stay)
