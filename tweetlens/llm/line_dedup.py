@@ -7,6 +7,8 @@ hashed keys of itself without each of its words, and lines that share a key are
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,44 +36,42 @@ def _halves(line: Column) -> Column:
         for k in sizes for side in (1, -1))))
 
 
-def _xor(hashes: Column) -> Column:
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(h))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is read."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
 
+def _xor(a: Column, b: Column) -> Column:
+    return a.bitwiseXOR(b)
 
-def _shortened(lines: DataFrame) -> DataFrame:
-    """``first, at, key``: a hash of every line without its word ``at``, and of the whole line (-1).
 
-    A line's hash combines those of all neighbours in it, so that taking out a word changes three
-    of them, and a line of any length gets its keys in one pass. Equal word lists have equal keys;
-    the reverse need not hold."""
-    def neighbours(apart: int) -> Column:
-        n = F.size("w") + 2 - apart
-        bounded = F.concat(F.array(F.lit("")), "w", F.array(F.lit("")))
-        return F.zip_with(F.slice(bounded, 1, n), F.slice(bounded, 1 + apart, n), lambda a, b: F.xxhash64(a, b))
+def _all(hashes: Column) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("long"), _xor)
 
-    def out(pair: Column, bridge: Column) -> Column:
-        return F.col("whole").bitwiseXOR(pair).bitwiseXOR(bridge)
 
-    def keyed(key: Column, at: Column) -> Column:
-        return F.struct(at.alias("at"), key.alias("key"))
+def _all_up_to_each(hashes: Column) -> Column:
+    """For each element, all up to it combined; each pass doubles how many that are."""
+    def shifted(sums: Column, k: Column) -> Column:
+        nothing = F.array_repeat(F.lit(0).cast("long"), F.pow(F.lit(2), k).cast("int"))
+        return F.slice(F.concat(nothing, sums), F.lit(1), F.size(sums))
 
-    pairs = F.zip_with(F.slice("next", 1, F.size("w")), F.slice("next", 2, F.size("w")), lambda a, b: a.bitwiseXOR(b))
-    return (lines.withColumn("next", neighbours(1)).withColumn("whole", _xor(F.col("next")))
-            .select("first", F.inline(F.concat(F.array(keyed(F.col("whole"), F.lit(-1))),
-                                               F.transform(F.zip_with(pairs, neighbours(2), out), keyed)))))
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(hashes))).cast("int"))
+    return F.aggregate(passes, hashes, lambda sums, k: F.zip_with(sums, shifted(sums, k), _xor))
 
 
-def _sided(shortened: DataFrame) -> DataFrame:
-    """``first, side, key`` with keys that hash the words themselves, from ``first, at, w``.
+def _neighbourhood(words: Column) -> Column:
+    """Hashes of a line as it is, then without its first word, without its second, and so on.
 
-    Side ``r`` is a line without one word, with that word's place, and meets lines where the word is
-    replaced. Side ``d`` is the same without the place and meets a shorter line as a whole, side ``s``."""
-    def sided(side: str, *of: Column) -> Column:
-        return F.struct(F.lit(side).alias("side"), F.xxhash64(*of).alias("key"))
+    A line's hash combines those of its words with their places. Without one word, the words
+    before it keep their places and those after it move up by one."""
+    def keys(c: Column) -> Column:
+        moved_so_far = _once(F.zip_with(c["placed"], c["moved"], _xor), _all_up_to_each)
+        return _once(_all(c["moved"]), lambda all_moved: F.concat(
+            F.array(_all(c["placed"])),
+            F.zip_with(moved_so_far, c["placed"], lambda a, b: _xor(_xor(a, b), all_moved))))
 
-    rest = F.concat(F.slice("w", 1, F.col("at")), F.slice("w", F.col("at") + 2, F.size("w")))
-    return shortened.select("first", F.inline(F.when(F.col("at") < 0, F.array(sided("s", F.col("w")))).otherwise(
-        F.array(sided("r", rest, F.col("at")), sided("d", rest)))))
+    return _once(F.struct(F.transform(words, lambda w, i: F.xxhash64(w, i)).alias("placed"),
+                          F.transform(words, lambda w, i: F.xxhash64(w, i - 1)).alias("moved")), keys)
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -88,14 +88,22 @@ def _one_edit(a: Column, b: Column) -> Column:
     return (at == 0) | (rest(a, 1) == rest(b, 1)) | (rest(a, 1) == rest(b, 0)) | (rest(a, 0) == rest(b, 1))
 
 
+def _sided(side: str, *place: Column) -> Column:
+    return F.struct(F.lit(side).alias("side"), F.xxhash64("key", *place).alias("key"))
+
+
 def near_copies(lines: DataFrame) -> DataFrame:
     """``first`` of the lines that are one edit away from an earlier line, and that line's ``earlier``.
 
     ``lines`` are distinct, with their place ``first`` and words ``w``. Within a key each line is
-    only held against the earliest one on the other side, never against all."""
-    shortened = _shortened(lines)
-    shared = _stored(shortened.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
-    keyed = _stored(_sided(shortened.join(shared, "key", "left_semi").select("first", "at").join(lines, "first")))
+    only held against the earliest one on the other side, never against all: a line without one word
+    (``d``) against whole lines (``s``), and against those where another word has that place (``r``)."""
+    keys = lines.select("first", _neighbourhood(F.col("w")).alias("keys"))
+    shared = _stored(keys.select(F.explode(F.array_distinct("keys")).alias("key"))
+                     .groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
+    sides = F.when(F.col("at") == 0, F.array(_sided("s"))).otherwise(F.array(_sided("d"), _sided("r", F.col("at"))))
+    keyed = _stored(keys.select("first", F.posexplode("keys").alias("at", "key"))
+                    .join(shared, "key", "left_semi").select("first", F.inline(sides)))
     least = keyed.groupBy("key").agg(*(F.min(F.when(F.col("side") == s, F.col("first"))).alias(s) for s in "rds"))
     other = F.when(F.col("side") == "r", F.col("r")).when(F.col("side") == "d", F.col("s")).otherwise(F.col("d"))
     pairs = (keyed.join(least, "key").select("first", other.alias("earlier"))
