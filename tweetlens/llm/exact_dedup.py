@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tweetlens.sources.tables import load
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: Runs of ASCII white space, but for a single space, which is what they are replaced with.
+WHITE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
 def one_spaced(text: Column) -> Column:

@@ -137,7 +137,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = _stored(distinct.select(place.alias("first")).join(near, "first", "left_anti")
                    .groupBy("first.doc_id").agg(F.collect_list("first.line_no").alias("kept")))
 
-    blank = F.filter(F.transform("lines", lambda line, i: F.when(F.trim(one_spaced(line)) == "", i)), lambda i: i.isNotNull())
+    blank = F.filter(F.transform("lines", lambda line, i: F.when(~line.rlike(r"[^\x20\x09-\x0D]"), i)), lambda i: i.isNotNull())
     stay = F.when(F.col("doc_id").isNull(), F.transform("lines", lambda line, i: i)).otherwise(
         F.sort_array(F.concat(F.coalesce("kept", F.array().cast("array<int>")), blank)))
     rows = docs.select("doc_id", F.struct(*[c for c in docs.columns if c not in ("text", "n_dropped")]).alias("row"),
