@@ -66,6 +66,21 @@ def test_contamination_across_blocks(spark):
     assert rows(found, "n_words", "n_hit") == [(len(words), 13)]
 
 
+def test_contamination_matches_a_scan_of_all_windows(spark):
+    rng = random.Random(4)
+    pool = [rng.choices("ab", k=n) for n in (1, 2, 4, 7, 12, 13, 14, 20, 30)]
+    bench = [(str(i), " ".join(w)) for i, w in enumerate(pool[3:])]
+    docs = [(i, " ".join(x for _ in range(rng.randint(1, 5)) for x in rng.choice(pool)[:rng.randint(1, 30)])) for i in range(80)]
+    windows = {tuple(w[i:i + 13]) for w in pool[3:] for i in range(max(1, len(w) - 12))}
+
+    def n_hit(words):
+        return len({j for w in windows for i in range(len(words) - len(w) + 1) if tuple(words[i:i + len(w)]) == w
+                    for j in range(i, i + len(w))})
+
+    found = decontamination.contamination(spark.createDataFrame(docs, DOCS), spark.createDataFrame(bench, "item_id string, text string"))
+    assert {r.doc_id: r.n_hit for r in found.collect()} == {i: n_hit(text.split()) for i, text in docs}
+
+
 def test_anchors_cover_all_points():
     points = np.random.default_rng(0).integers(0, 1 << 63, 2000, dtype=np.uint64)
     anchors = simhash.nearest_anchor(points)

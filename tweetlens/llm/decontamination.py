@@ -41,6 +41,28 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
             .groupBy("window", "n").agg(F.sort_array(F.collect_set("item")).alias("items")))
 
 
+def _near_seeds(blocks: DataFrame, table: DataFrame, n: int) -> DataFrame:
+    """``doc_id, first, w``: the stretches of the blocks that may hold one of the windows in ``table``.
+
+    Neighbouring windows of ``n`` words, about ``n / 2`` of them, have about ``n / 2`` words in common.
+    A hash of these, their seed, stands for all of them: only where a benchmark window has the same
+    words somewhere are the single windows looked up."""
+    shared = (n + 1) // 2
+    step = n - shared + 1
+    seeds = (table.select(F.split("window", " ").alias("w"))
+             .select(F.explode(F.array(*(F.xxhash64(F.slice("w", i + 1, shared)) for i in range(step)))).alias("seed")).distinct())
+
+    def stretch(group: Column) -> Column:
+        at = group * step
+        first = F.greatest(at - step + 1, F.lit(0))
+        return F.struct((F.col("block") * BLOCK_WORDS + first).alias("first"), F.slice("w", first + 1, at + n - first).alias("w"),
+                        F.xxhash64(F.slice("w", at + 1, F.lit(shared))).alias("seed"))
+
+    groups = F.sequence(F.lit(0), F.ceil((F.size("w") - n) / step).cast("int"))
+    return (blocks.where(F.size("w") >= n).select("doc_id", F.inline(F.transform(groups, stretch)))
+            .join(F.broadcast(seeds), "seed", "left_semi").select("doc_id", "first", "w"))
+
+
 def _occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """``doc_id, start, n, items`` for every place where a document holds a benchmark window."""
     size = windows.agg(F.sum(F.octet_length("window") + F.octet_length(F.array_join("items", " ")) + 64),
@@ -53,11 +75,12 @@ def _occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
                       .alias("block", "w")))
     found = None
     for n in size[1] or [WINDOW_WORDS]:
-        scanned = blocks.select("doc_id", "block", F.posexplode(_windows(F.col("w"), n)).alias("at", "window"))
         for part in range(passes):
             table = windows.where((F.col("n") == n) & (F.pmod(F.xxhash64("window"), F.lit(passes)) == part))
-            hits = (scanned.join(F.broadcast(table), "window")
-                    .select("doc_id", (F.col("block") * BLOCK_WORDS + F.col("at")).alias("start"), "n", "items"))
+            hits = (_near_seeds(blocks, table, n)
+                    .select("doc_id", "first", F.posexplode(_windows(F.col("w"), n)).alias("at", "window"))
+                    .join(F.broadcast(table), "window")
+                    .select("doc_id", (F.col("first") + F.col("at")).alias("start"), "n", "items"))
             found = hits if found is None else found.union(hits)
     return found
 
