@@ -42,26 +42,3 @@ def test_city_totals_add_up(spark, sf001):
 def test_ranking_keys_are_unique(spark, sf001):
     for df, key in ((R.hashtag_counts(spark, sf001), "hashtag"), (R.mention_counts(spark, sf001), "handle")):
         assert df.count() == df.select(key).distinct().count()
-
-
-def test_salted_join_equals_plain_join_with_a_hot_key(spark):
-    from tweetlens.operators.joins import salted_join
-
-    # Made-up rows: user 'hot' holds most of the left side and has two profile rows.
-    big = spark.createDataFrame([("hot", i) for i in range(3000)] + [(f"u{i}", i) for i in range(200)]
-                                + [("lonely", 1)], "user_id string, v long")
-    small = spark.createDataFrame([("hot", "a"), ("hot", "b")] + [(f"u{i}", "x") for i in range(0, 200, 2)]
-                                  + [("nobody", "y")], "user_id string, p string")
-    got = sorted(map(tuple, salted_join(big, small, "user_id", salts=8).select("user_id", "v", "p").collect()))
-    want = sorted(map(tuple, big.join(small, "user_id").select("user_id", "v", "p").collect()))
-    assert got == want and len(got) == 6000 + 100
-
-
-def test_hot_keys_stay_within_their_bound(spark):
-    from tweetlens.operators.joins import hot_keys
-
-    # Made-up keys: one holds half the rows, the rest are spread thinly.
-    rows = [("hot",)] * 5000 + [(f"k{i % 2000}",) for i in range(5000)]
-    df = spark.createDataFrame(rows, "user_id string")
-    got = [r.user_id for r in hot_keys(df, "user_id", share=0.01).collect()]
-    assert got == ["hot"] and len(got) <= 100

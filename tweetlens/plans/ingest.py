@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tweetlens.functions import text as T
 from tweetlens.functions.dates import parse_created_at
 from tweetlens.plans import sqltext as S
+from tweetlens.session import work_dir
 from tweetlens.sources.tables import PROFILE_DUMP, TWEET_FEED, load
 
 FEED_COLUMNS = ("src_file", "line_no", "landed_at", "value")
@@ -87,6 +88,7 @@ def write_tweet_ingest(spark: SparkSession, feed: DataFrame, out_dir: str) -> di
 
     The parsed lines are written to a checkpoint once, so both tables and the counts come
     from the same parse."""
+    work_dir(spark)
     parsed = parse_lines(distinct_lines(feed)).checkpoint()
     well_formed(parsed).write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/tweets")
     quarantined(parsed).write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/quarantine")
@@ -98,6 +100,7 @@ def write_tweet_ingest(spark: SparkSession, feed: DataFrame, out_dir: str) -> di
 def write_profile_ingest(spark: SparkSession, dump: DataFrame, out_dir: str) -> dict[str, int]:
     """Write the profile table and the quarantine of lines without a user id to new folders
     under ``out_dir``; return the counts."""
+    work_dir(spark)
     parsed = parse_profile_lines(dump).checkpoint()
     profiles = ingest_profiles_of_dump(parsed.where(F.col("user_id").isNotNull()).select(*dump.columns))
     profiles.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/profiles")

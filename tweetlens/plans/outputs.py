@@ -18,7 +18,7 @@ from tweetlens.operators.relational import ranking_order, top_k_per_group
 from tweetlens.plans import active_users as A
 from tweetlens.plans.ingest import INGEST_TWEET_LINES_SQL, ingest_tweet_lines
 from tweetlens.plans.rankings import HASHTAG_COUNTS_SQL, MENTION_COUNTS_SQL, hashtag_counts, mention_counts
-from tweetlens.session import fresh_dir
+from tweetlens.session import fresh_dir, work_dir
 from tweetlens.sources import sinks
 from tweetlens.sources.text import read_lines
 
@@ -115,6 +115,7 @@ def run_all_rankings(spark: SparkSession, tweets_path: str, users_path: str, out
     targets = {name: f"{out_dir.rstrip('/')}/{name}" for name in RANKINGS}
     _check_new_folders(spark, list(targets.values()))
 
+    work_dir(spark)
     tweet_counts = (_tweet_keys(read_lines(spark, tweets_path), start, end)
                     .groupBy("a", "key").agg(F.count(F.lit(1)).alias("n"))).checkpoint()
     profile_keys = (_profile_keys(read_lines(spark, users_path), place)

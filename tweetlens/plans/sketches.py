@@ -1,7 +1,6 @@
 """Bounded-memory sketches: heavy-hitter hashtags and similar hashtag author sets.
 
-Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most ``1/eps``
-counters while it streams its Arrow batches, and the summaries are merged by a grouped sum.
+Heavy hitters use Spark's own top-k sketch, of fixed size per task.
 Similar hashtags use MinHash signatures (a fixed number of minimums per hashtag, computed
 by one grouped aggregate) and banded locality-sensitive hashing to find candidate pairs;
 only hashtags that share a band bucket are ever paired.
@@ -10,56 +9,26 @@ only hashtags that share a band bucket are ever paired.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlens.plans.hashtags import tweet_hashtags
 from tweetlens.plans.ingest import tweets
 from tweetlens.plans.rankings import hashtag_occurrences
+from tweetlens.session import work_dir
 from tweetlens.sources.tables import tweet_lines
 
-SUMMARY_SCHEMA = "hashtag string, c long, slack long, total long"
-
-
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        slack = 0
-        total = 0
-        for b in batches:
-            total += len(b)
-            counts = counts.add(b["hashtag"].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                cut = int(counts.nlargest(capacity + 1).iloc[-1])
-                slack += cut
-                counts = counts[counts > cut] - cut
-        rows = pd.DataFrame({"hashtag": counts.index.astype(object), "c": counts.to_numpy(dtype="int64"),
-                             "slack": 0, "total": 0})
-        meta = pd.DataFrame({"hashtag": [None], "c": [0], "slack": [slack], "total": [total]})
-        yield pd.concat([rows, meta], ignore_index=True)
-
-    return summarize
-
 
 def heavy_hitters(occurrences: DataFrame, eps: float = 0.001) -> DataFrame:
     """Hashtags whose estimated count reaches 2 * eps * N, with ``n_est`` in [n, n + eps * N].
 
-    Each task's summary undercounts a hashtag by at most its slack, and its slack is at most
-    its rows / (capacity + 1); adding every task's slack gives an overestimate that exceeds
-    the true count by at most eps * N. A hashtag with n >= 2 * eps * N must survive in some
-    summary, and one reported at >= 2 * eps * N has n >= eps * N."""
-    capacity = math.ceil(1.0 / eps)
-    summaries = occurrences.select("hashtag").mapInPandas(_misra_gries(capacity), SUMMARY_SCHEMA)
-    summaries = summaries.checkpoint()
-    totals = summaries.where(F.col("hashtag").isNull()).agg(
-        F.coalesce(F.sum("slack"), F.lit(0)).alias("slack"), F.coalesce(F.sum("total"), F.lit(0)).alias("n")).first()
-    slack, n = int(totals["slack"]), int(totals["n"])
-    est = (summaries.where(F.col("hashtag").isNotNull()).groupBy("hashtag")
-           .agg((F.sum("c") + F.lit(slack)).cast("bigint").alias("n_est")))
-    return est.where(F.col("n_est") >= F.lit(2.0 * eps * n))
+    At most 1 / (2 * eps) hashtags can be that frequent, with a little more for the estimates'
+    error. The sketch tracks ten times 1 / eps, which keeps the error well below eps * N."""
+    k = math.ceil(1.0 / eps)
+    found = occurrences.agg(F.count("hashtag").alias("total"), F.expr(f"approx_top_k(hashtag, {k}, {10 * k})").alias("top"))
+    return (found.select("total", F.inline("top").alias("hashtag", "n_est"))
+            .where(F.col("n_est") >= 2.0 * eps * F.col("total")).select("hashtag", "n_est"))
 
 
 def approx_top_hashtags(spark: SparkSession, tables_dir: str, eps: float = 0.001) -> DataFrame:
@@ -99,6 +68,7 @@ def approx_hashtag_similarity(spark: SparkSession, tables_dir: str, min_authors:
 
     With 510 hash functions the estimate's standard error is at most 0.023, and a pair with
     similarity 0.5 misses every one of 170 three-row bands with probability about 1e-10."""
+    work_dir(spark)
     authors = tweet_hashtags(tweets(spark, tables_dir)).select("hashtag", "user_id").distinct()
     sizes = authors.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_authors)
     eligible = authors.join(sizes.select("hashtag"), "hashtag", "left_semi")
