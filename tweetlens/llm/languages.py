@@ -71,34 +71,32 @@ class LanguageModel:
 
     def label(self, texts: list[str | None]) -> pd.DataFrame:
         """``lang``, ``score`` and ``spans`` of each text."""
-        found, block, size = [], [], 0
+        rows, block, size = [], [], 0
         for text in texts:
             block.append(text or "")
             size += len(block[-1])
             if size > BLOCK:
-                found += self._words_of(block)
+                rows += self._labelled(block)
                 block, size = [], 0
-        found += self._words_of(block)
-        starts = np.cumsum([0, *(len(w[0]) for w in found)])
-        path = _viterbi(np.concatenate([w[2] for w in found]), starts, self.penalty) if found else None
+        return pd.DataFrame(rows + self._labelled(block), columns=["lang", "score", "spans"])
+
+    def _labelled(self, texts: list[str]) -> list[tuple[str, float, list[tuple[str, int, int]]]]:
+        at, n, scores = self.words("\n".join(texts))
+        offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        starts = np.searchsorted(at, offsets)
+        path = _viterbi(scores, starts, self.penalty)
         rows = []
-        for (at, n, _), a, b in zip(found, starts, starts[1:]):
+        for offset, a, b in zip(offsets, starts, starts[1:]):
             if a == b:
                 rows.append((UNKNOWN, 0.0, []))
                 continue
-            langs = path[a:b]
-            share = np.bincount(langs, n, len(self.languages)) / n.sum()
+            langs, first, letters = path[a:b], at[a:b] - offset, n[a:b]
+            share = np.bincount(langs, letters, len(self.languages)) / letters.sum()
             change = np.flatnonzero(np.diff(langs, prepend=-1))
             ends = np.r_[change[1:], b - a] - 1
             rows.append((self.languages[share.argmax()], float(share.max()),
-                         [(self.languages[langs[i]], int(at[i]), int(at[j] + n[j])) for i, j in zip(change, ends)]))
-        return pd.DataFrame(rows, columns=["lang", "score", "spans"])
-
-    def _words_of(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        at, n, scores = self.words("\n".join(texts))
-        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        cut = np.searchsorted(at, starts)
-        return [(at[a:b] - s, n[a:b], scores[a:b]) for a, b, s in zip(cut, cut[1:], starts)]
+                         [(self.languages[langs[i]], int(first[i]), int(first[j] + letters[j])) for i, j in zip(change, ends)]))
+        return rows
 
 
 def _viterbi(scores: np.ndarray, starts: np.ndarray, penalty: float) -> np.ndarray:
