@@ -17,11 +17,25 @@ from tweetlens.session import fresh_dir
 from tweetlens.sources.tables import load
 
 
+def _tidy(line: Column) -> Column:
+    """The line with single spaces, and none at its ends."""
+    return F.trim(one_spaced(line))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no, line`` of every line that is not blank, with single spaces."""
+    """``doc_id, line_no, line`` of every line that is not blank, tidied."""
     return (docs.where("doc_id IS NOT NULL")
             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .withColumn("line", F.trim(one_spaced(F.col("line")))).where("line != ''"))
+            .withColumn("line", _tidy(F.col("line"))).where("line != ''"))
+
+
+def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``doc_id, line_no, line`` of the lines at ``places``; only these are taken out of their texts and tidied."""
+    wanted = places.groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted"))
+    return (docs.select("doc_id", "text").join(wanted, "doc_id")
+            .select("doc_id", "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+            .select("doc_id", F.inline(F.transform("wanted", lambda i: F.struct(
+                i.alias("line_no"), _tidy(F.get("lines", i)).alias("line"))))))
 
 
 def _halves(line: Column) -> Column:
@@ -132,8 +146,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     halves = distinct.select("doc_id", "line_no", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     alike = _stored(halves.join(shared, "half", "left_semi").select("doc_id", "line_no").distinct())
-    near = near_copies(_stored(_lines(docs).join(alike, ["doc_id", "line_no"], "left_semi")
-                               .select(place.alias("first"), F.split("line", " ").alias("w"))))
+    near = near_copies(_stored(_lines_at(docs, alike).select(place.alias("first"), F.split("line", " ").alias("w"))))
     kept = _stored(distinct.select(place.alias("first")).join(near, "first", "left_anti")
                    .groupBy("first.doc_id").agg(F.collect_list("first.line_no").alias("kept")))
 
