@@ -25,7 +25,7 @@ class RunningCounts:
     """Running totals per key of a streaming DataFrame of ``key`` rows.
 
     ``table`` holds one snapshot per batch (the previous snapshot with the changed keys
-    replaced); ``top`` holds the top ``k`` after each batch."""
+    replaced); ``top`` holds the top ``k`` after each batch. ``query`` is the stream once started."""
 
     def __init__(self, spark: SparkSession, out_dir: str, key: str, k: int):
         self.spark = spark
@@ -33,6 +33,7 @@ class RunningCounts:
         self.key = key
         self.k = k
         self.schema = f"{key} string, n long"
+        self.query: StreamingQuery | None = None
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
         previous = latest_batch(self.spark, f"{self.root}/table", self.schema, batch_id).drop("batch_id")
@@ -42,10 +43,13 @@ class RunningCounts:
         current = latest_batch(self.spark, f"{self.root}/table", self.schema, batch_id + 1).drop("batch_id")
         write_batch(top_k(current, self.key, self.k).coalesce(1), f"{self.root}/top", batch_id)
 
-    def start(self, keys: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    def start(self, keys: DataFrame, checkpoint: str, available_now: bool = True) -> None:
+        """Count what has landed and return, or start to count for good and return at once."""
         totals = keys.groupBy(self.key).agg(F.count(F.lit(1)).alias("n"))
         writer = totals.writeStream.outputMode("update").foreachBatch(self.process)
-        return start(writer, checkpoint, available_now)
+        self.query = start(writer, checkpoint, available_now)
+        if available_now:
+            self.query.awaitTermination()
 
     def table(self) -> DataFrame:
         """The latest snapshot: every key with its running total."""
@@ -60,7 +64,7 @@ def running_day_counts(spark: SparkSession, landing_dir: str, out_dir: str, chec
     """Tweets per day token, as the day ranking counts them, over the tweet stream."""
     job = RunningCounts(spark, out_dir, "day", 20)
     job.start(day_tokens(tweet_feed_stream(spark, landing_dir, files_per_batch)), checkpoint,
-              available_now).awaitTermination()
+              available_now)
     return job
 
 
@@ -69,7 +73,7 @@ def running_mentions(spark: SparkSession, landing_dir: str, out_dir: str, checkp
     """Mentions per handle, as the mention ranking counts them, with the top twenty published."""
     job = RunningCounts(spark, out_dir, "handle", 20)
     job.start(mention_handles(tweet_feed_stream(spark, landing_dir, files_per_batch)), checkpoint,
-              available_now).awaitTermination()
+              available_now)
     return job
 
 
@@ -86,5 +90,5 @@ def running_active_users(spark: SparkSession, landing_dir: str, profiles: DataFr
     here = profiles.where(F.col("location").contains(place)).select("user_id")
     keys = in_range.join(here, "user_id").select("user_id")
     job = RunningCounts(spark, out_dir, "user_id", 10)
-    job.start(keys, checkpoint, available_now).awaitTermination()
+    job.start(keys, checkpoint, available_now)
     return job
