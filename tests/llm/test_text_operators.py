@@ -202,14 +202,21 @@ def test_chat_folds_events_and_reads_back(spark):
 def test_repeated_lines_go_exact_or_one_word_apart(spark):
     long = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([
-        (1, "a b c d\n\n" + long), (2, "a b x d\na  b c d\nd c b a"), (3, long.replace("w20", "other") + "\nnew line here"),
-        (4, "a b c d e\n" + long + " more"), (5, None), (6, ""), (7, long.replace("w3 ", "").replace("w4 ", ""))],
+        (1, "a b c d e\n\n" + long), (2, "a b x d e\na  b c d e\ne d c b a"), (3, long.replace("w20", "other") + "\nnew line here"),
+        (4, "a b c d e f\n" + long + " more"), (5, None), (6, ""), (7, long.replace("w3 ", "").replace("w4 ", ""))],
         DOCS).withColumn("n_dropped", F.lit("old"))
     assert rows(line_dedup.without_repeated_lines(docs), "doc_id", "text", "n_dropped") == [
-        (1, "a b c d\n\n" + long, 0), (2, "d c b a", 2), (3, "new line here", 1), (4, "", 2), (5, None, 0), (6, "", 0),
+        (1, "a b c d e\n\n" + long, 0), (2, "e d c b a", 2), (3, "new line here", 1), (4, "", 2), (5, None, 0), (6, "", 0),
         (7, long.replace("w3 ", "").replace("w4 ", ""), 0)]
 
 
+def test_short_lines_go_only_if_equal(spark):
+    docs = spark.createDataFrame([(1, "Yes\nPage 1\na b c d\nk l m n"), (2, "No\nPage 2\nPage  1\na b c x"), (3, "Page\nYes"),
+                                  (4, "a b c\nk l m n o")], DOCS)
+    assert rows(line_dedup.without_repeated_lines(docs), "doc_id", "text", "n_dropped") == [
+        (1, "Yes\nPage 1\na b c d\nk l m n", 0), (2, "No\nPage 2\na b c x", 1), (3, "Page", 1), (4, "a b c", 1)]
+
+
 def test_repeated_lines_match_all_pairs(spark):
     rng = random.Random(3)
     lines = [" ".join(rng.choices("abc", k=rng.randint(0, 6))) for _ in range(150)]
@@ -225,8 +232,8 @@ def test_repeated_lines_match_all_pairs(spark):
     def near(a, b):
         if len(a) > len(b):
             a, b = b, a
-        return len(b) - len(a) < 2 and any(a[:i] == b[:i] and (a[i:] == b[i + 1:] or a[i + 1:] == b[i + 1:])
-                                           for i in range(len(b)))
+        return a == b or 4 < len(b) < len(a) + 2 and any(a[:i] == b[:i] and (a[i:] == b[i + 1:] or a[i + 1:] == b[i + 1:])
+                                                         for i in range(len(b)))
 
     split = [line.split() for line in lines]
     stay = [not w or not any(near(v, w) for v in split[:i] if v) for i, w in enumerate(split)]

@@ -1,4 +1,4 @@
-"""Line deduplication: drop lines that repeat an earlier one, exactly or but for one word.
+"""Line deduplication: drop lines that repeat an earlier one, exactly or but for one word in five or more.
 
 Near copies are found over their deletion neighbourhoods. Two lines are one edit apart (a word
 replaced, added or left out) only if they agree once a word is taken out, so every line emits
@@ -16,6 +16,10 @@ from tweetlens.llm.exact_dedup import one_spaced
 from tweetlens.session import fresh_dir
 from tweetlens.sources.tables import load
 
+#: Words that the longer of two lines must have for one word edit to leave them near copies: they
+#: are 0.8 similar then. In shorter lines one word makes another line, as in "Page 1" and "Page 2".
+NEAR_WORDS = 5
+
 
 def _tidy(line: Column) -> Column:
     """The line with single spaces, and none at its ends."""
@@ -42,12 +46,13 @@ def _halves(line: Column) -> Column:
     """Hashes of a line's first and last words, a little under half of them each.
 
     One edit leaves the words before or after it alone, so lines one edit apart share a hash. As
-    they may differ in length by one, each line is also halved as if it were a word shorter."""
+    they may differ in length by one, each line is also halved as if it were a word shorter. Null for
+    lines too short to have near copies."""
     n = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     sizes = [F.greatest(F.floor((n - m) / 2), F.lit(0)).cast("int") for m in (1, 2)]
-    return F.array_distinct(F.array(*(
+    return F.when(n >= NEAR_WORDS - 1, F.array_distinct(F.array(*(
         F.xxhash64(F.lit(side), k, F.call_function("substring_index", line, F.lit(" "), k * side))
-        for k in sizes for side in (1, -1))))
+        for k in sizes for side in (1, -1)))))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -109,10 +114,14 @@ def _sided(side: str, *place: Column) -> Column:
 def near_copies(lines: DataFrame) -> DataFrame:
     """``first`` of the lines that are one edit away from an earlier line, and that line's ``earlier``.
 
+    The longer line of each such pair has at least :data:`NEAR_WORDS` words: shorter lines emit only the
+    key of the whole line.
+
     ``lines`` are distinct, with their place ``first`` and words ``w``. Within a key each line is
     only held against the earliest one on the other side, never against all: a line without one word
     (``d``) against whole lines (``s``), and against those where another word has that place (``r``)."""
-    keys = lines.select("first", _neighbourhood(F.col("w")).alias("keys"))
+    emitted = F.when(F.size("w") < NEAR_WORDS, 1).otherwise(F.size("w") + 1)
+    keys = lines.select("first", F.slice(_neighbourhood(F.col("w")), F.lit(1), emitted).alias("keys"))
     shared = _stored(keys.select(F.explode(F.array_distinct("keys")).alias("key"))
                      .groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
     sides = F.when(F.col("at") == 0, F.array(_sided("s"))).otherwise(F.array(_sided("d"), _sided("r", F.col("at"))))
@@ -131,7 +140,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs``, with ``text`` freed of repeated lines, plus ``n_dropped``.
 
     A line goes if the same line, or one that is one word edit away, stands earlier: in a
-    document of smaller ``doc_id`` or further up. White space counts as one space when lines are
+    document of smaller ``doc_id`` or further up. The edit counts only if the longer of the two lines
+    has at least :data:`NEAR_WORDS` words; shorter lines go only if they are equal. White space counts as one space when lines are
     compared. Blank lines stay, null texts stay null, and a text may end up empty. ``doc_id`` names a
     document: rows that repeat one must have the same text, and rows without one keep theirs. An
     input column ``n_dropped`` is replaced.
