@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.ml import PipelineModel
 
@@ -52,3 +53,31 @@ def test_term_lists_keep_users_without_terms(spark):
     terms = spark.createDataFrame([("1", "vo"), ("1", "zz")], "user_id string, term string")
     got = {r.user_id: sorted(r.terms) for r in M.term_lists(users, terms, ["vo"]).collect()}
     assert got == {"1": ["vo"], "2": []}
+
+
+def test_model_learns_from_both_feeds(spark, tiny, tmp_path):
+    # These tweets and profiles are made up for this test: only local_feed tells the two places apart.
+    places = spark.read.parquet(f"{tiny}/place_names.parquet")
+    places.write.parquet(f"{tmp_path}/place_names.parquet")
+    homes = ["Los Angeles, CA", "Chicago, IL"]
+    lines = "src_file string, line_no long, landed_at timestamp, author_key string, value string"
+    landed = datetime(2009, 9, 18)
+
+    def write(name, values):
+        spark.createDataFrame([(name[:1], n, landed, None, v) for n, v in enumerate(values)], lines).write.parquet(
+            f"{tmp_path}/{name}.parquet")
+
+    write("profile_dump", [f"{u}\t{homes[u % 3 % 2]}" for u in range(1, 41)])
+    write("tweet_feed", [f"{u}\t{u}\thello\t2009-09-17 10:00:00" for u in range(1, 41)])
+    write("local_feed", [f"{u}\t{100 + u}\t{['beach', 'lake'][u % 3 % 2]}\t2009-09-17 10:00:00" for u in range(1, 41)])
+    found = M.home_city_model(spark, str(tmp_path), model_dir=f"{tmp_path}/model").collect()
+    assert sorted(r.user_id for r in found) == ["10", "20", "30", "40"]
+    assert len({r.label for r in found}) == 2 and all(r.correct for r in found)
+
+
+def test_of_tied_copies_the_tweet_feed_one_is_kept(spark, tmp_path):
+    for name, text in (("tweet_feed", "z"), ("local_feed", "a")):
+        row = ("f", 1, datetime(2009, 9, 18), f"1\t7\t{text}\t2009-09-17 10:00:00")
+        spark.createDataFrame([row], "src_file string, line_no long, landed_at timestamp, value string").write.parquet(
+            f"{tmp_path}/{name}.parquet")
+    assert [tuple(r) for r in M.tweets_of_both_feeds(spark, str(tmp_path)).collect()] == [(7, "1", "z")]

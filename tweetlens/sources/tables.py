@@ -1,6 +1,6 @@
-"""The four Parquet tables the jobs read.
+"""The Parquet tables the jobs read.
 
-``tweet_feed`` holds one row per line of a landed tweet file, ``profile_dump`` one row per
+``tweet_feed`` holds one row per line of a landed tweet file, ``local_feed`` the same of a second crawl, ``profile_dump`` one row per
 line of the profile dump, ``profile_updates`` the profile edit feed and ``place_names`` the
 list of known places. Loading selects only the columns a job needs so that the Parquet scan
 reads no other column.
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TWEET_FEED = "tweet_feed"
+LOCAL_FEED = "local_feed"
 PROFILE_DUMP = "profile_dump"
 PROFILE_UPDATES = "profile_updates"
 PLACE_NAMES = "place_names"
