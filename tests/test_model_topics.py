@@ -22,7 +22,9 @@ def test_model_is_saved_with_vocabulary_and_scores_held_out_users(spark, sf001,
     assert {r.user_id for r in rows} == {u for u in labelled if int(u) % 10 == 0}
     assert all(r.correct == (r.label == r.predicted) for r in rows)
     loaded = PipelineModel.load(path)
-    assert loaded.stages[0].vocabulary
+    terms = M.user_terms(M.tweets_of_both_feeds(spark, sf001)).groupBy("term").count().collect()
+    assert any(r["count"] == 1 for r in terms)
+    assert sorted(loaded.stages[0].vocabulary) == sorted(r.term for r in terms)
     assert os.path.isdir(path)
 
 
@@ -51,8 +53,8 @@ def test_topics_partition_frequent_hashtags(spark, sf001):
 def test_term_lists_keep_users_without_terms(spark):
     users = spark.createDataFrame([("1",), ("2",)], "user_id string")
     terms = spark.createDataFrame([("1", "vo"), ("1", "zz")], "user_id string, term string")
-    got = {r.user_id: sorted(r.terms) for r in M.term_lists(users, terms, ["vo"]).collect()}
-    assert got == {"1": ["vo"], "2": []}
+    got = {r.user_id: sorted(r.terms) for r in M.term_lists(users, terms).collect()}
+    assert got == {"1": ["vo", "zz"], "2": []}
 
 
 def test_model_learns_from_both_feeds(spark, tiny, tmp_path):
