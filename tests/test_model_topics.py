@@ -10,7 +10,8 @@ from pyspark.ml import PipelineModel
 from tests.oracle import duckdb_rows
 from tweetlens.plans import model as M
 from tweetlens.plans import topics as P
-from tweetlens.plans.ingest import DEDUPE_TWEETS_SQL
+from tweetlens.plans.hashtags import tweet_hashtags
+from tweetlens.plans.ingest import DEDUPE_TWEETS_SQL, tweets
 from tweetlens.plans.places import geotagged_profile_places, resolve_profile_places
 
 
@@ -38,7 +39,7 @@ def test_predictions_cover_every_unplaced_author_once(spark, sf001, tmp_path):
     assert all(r.place_id in places and 0.0 <= r.score <= 1.0 for r in preds)
 
 
-def test_topics_partition_frequent_hashtags(spark, sf001):
+def test_topics_partition_all_hashtags(spark, sf001):
     out = P.hashtag_topic_clusters(spark, sf001).collect()
     assert out and len({r.hashtag for r in out}) == len(out)
     by_topic = {}
@@ -47,7 +48,9 @@ def test_topics_partition_frequent_hashtags(spark, sf001):
     for topic, members in by_topic.items():
         assert topic == min(m.hashtag for m in members)
         assert all(m.topic_size == len(members) for m in members)
-        assert all(m.tweets >= 5 for m in members)
+    usage = tweet_hashtags(tweets(spark, sf001)).groupBy("hashtag").count().collect()
+    assert {r.hashtag: r.tweets for r in out} == {r.hashtag: r["count"] for r in usage}
+    assert 1 in {r.tweets for r in out}
 
 
 def test_term_lists_keep_users_without_terms(spark):

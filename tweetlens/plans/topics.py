@@ -16,6 +16,7 @@ from tweetlens.plans.hashtags import tweet_hashtags
 from tweetlens.plans.ingest import tweets
 from tweetlens.plans.sketches import minhash_signatures, similar_pairs
 from tweetlens.plans.words import tweet_words
+from tweetlens.session import work_dir
 
 
 def hashtag_features(tw: DataFrame) -> DataFrame:
@@ -27,18 +28,22 @@ def hashtag_features(tw: DataFrame) -> DataFrame:
     return authors.unionByName(words).distinct()
 
 
-def hashtag_topic_clusters(spark: SparkSession, tables_dir: str, min_tweets: int = 5, threshold: float = 0.3,
-                           bands: int = 64, rows: int = 2) -> DataFrame:
-    """``hashtag, topic, topic_size, tweets`` for hashtags used in at least ``min_tweets``
-    tweets; a hashtag with no similar partner is a topic of its own."""
+def hashtag_topic_clusters(spark: SparkSession, tables_dir: str, threshold: float = 0.3,
+                           bands: int = 170, rows: int = 3) -> DataFrame:
+    """``hashtag, topic, topic_size, tweets`` for every hashtag; one with no similar partner is a
+    topic of its own.
+
+    A pair at the threshold misses all 170 three-row bands with probability 0.01. Hashtags with equal
+    signatures, such as those of a single tweet, are tied to the smallest of them, and only that one
+    is compared with others, so their pairs do not multiply."""
     tw = tweets(spark, tables_dir)
     usage = tweet_hashtags(tw).groupBy("hashtag").agg(F.count(F.lit(1)).alias("tweets"))
-    frequent = usage.where(F.col("tweets") >= min_tweets)
-    features = hashtag_features(tw).join(frequent.select("hashtag"), "hashtag", "left_semi")
-    signatures = minhash_signatures(features, "hashtag", "feature", bands * rows).checkpoint()
-    pairs = similar_pairs(signatures, "hashtag", bands, rows, threshold)
-    edges = pairs.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), F.lit(1).alias("weight"))
-    grouped = connected_components(edges)
-    return (frequent.join(grouped.withColumnRenamed("handle", "hashtag"), "hashtag", "left")
+    work_dir(spark)
+    signatures = minhash_signatures(hashtag_features(tw), "hashtag", "feature", bands * rows).checkpoint()
+    smallest = signatures.groupBy("sig").agg(F.min("hashtag").alias("dst"))
+    equal = signatures.join(smallest, "sig").select(F.col("hashtag").alias("src"), "dst")
+    pairs = similar_pairs(smallest.withColumnRenamed("dst", "hashtag"), "hashtag", bands, rows, threshold)
+    grouped = connected_components(equal.union(pairs.select("tag_a", "tag_b")))
+    return (usage.join(grouped.withColumnRenamed("handle", "hashtag"), "hashtag", "left")
             .select("hashtag", F.coalesce("component", "hashtag").alias("topic"),
                     F.coalesce("size", F.lit(1)).cast("bigint").alias("topic_size"), "tweets"))
