@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("documents", "tweet_feed", "profile_dump", "profile_updates", "place_names")
+TABLES = ("documents", "pages", "tweet_feed", "profile_dump", "profile_updates", "place_names")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
