@@ -46,6 +46,18 @@ def test_shards_are_even_and_complete(spark):
     assert sharding.shuffled_shards(docs.limit(0), 7).count() == 0
 
 
+def test_shards_depend_on_the_rows_alone(spark):
+    docs = spark.range(900).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), F.col("id").cast("string").alias("text"))
+    places = [rows(sharding.shuffled_shards(d, 4, bucket_rows=30), "text", "shard", "slot") for d in (docs, docs.repartition(7))]
+    assert places[0] == places[1]
+
+
+def test_no_task_shuffles_all_buckets(spark):
+    docs = spark.range(4_000_000).select(F.col("id").alias("doc_id"))
+    orders = sharding.bucket_orders(docs.select(F.pmod("doc_id", F.lit(4000)).alias("bucket")), 4000, 42)
+    assert orders.groupBy(F.spark_partition_id()).agg(F.sum(F.size("order")).alias("n")).where("n > 2000000").count() == 0
+
+
 def test_contamination_marks_words_in_windows(spark):
     item = " ".join(f"w{i}" for i in range(14))
     bench = spark.createDataFrame([("a", item), ("b", "Short item"), ("c", None), ("d", "?!")], "item_id string, text string")
@@ -144,13 +156,16 @@ def test_languages_held_out_and_mixed(spark, sf001):
     assert spark.range(1).select(languages.identify(languages.train(empty), F.lit("text"))["lang"]).first()[0] == "und"
 
 
-def test_schedule_stays_within_one_block():
-    owed = mixing.slots_owed({"a": 5, "b": 3.3, None: 1, "c": 0.001})
-    slots = mixing.schedule(owed)
-    assert sorted(x for s in slots.values() for x in s) == list(range(mixing.CYCLE))
+@pytest.mark.parametrize("weights", [{"a": 5, "b": 3.3, None: 1, "c": 0.001}, {"big": 0.5, **{str(i): 0.5 / 899 for i in range(899)}},
+                                     {str(i): 1 + i % 7 for i in range(2000)}])
+def test_schedule_stays_within_one_block_of_the_weights(weights):
+    share, n = mixing.shares(weights), 5000
+    slots = mixing.schedule(share, n)
+    assert sorted(x for s in slots.values() for x in s) == list(range(n))
     for source, own in slots.items():
-        for t in range(mixing.CYCLE + 1):
-            assert abs(sum(x < t for x in own) - owed[source] * t / mixing.CYCLE) < 1
+        # The furthest a source gets from its share is just before and just after one of its blocks, and at the end.
+        assert all(abs(j - share[source] * x) < 1 and abs(j + 1 - share[source] * (x + 1)) < 1 for j, x in enumerate(own))
+        assert abs(len(own) - share[source] * n) < 1
 
 
 def test_mix_uses_every_row(spark):
@@ -162,13 +177,23 @@ def test_mix_uses_every_row(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_mix_of_very_many_sources(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 1500).cast("string").alias("source"),
+                                    F.when(F.col("id") % 5 > 0, "text").alias("text"))
+    mix = mixing.mixed(docs.union(docs.limit(1)))
+    assert mix.count() == 3001 and mix.select("doc_id").distinct().count() == 3000
+    assert mix.groupBy("slot").agg(F.count_distinct("source").alias("n")).where("n > 1").count() == 0
+
+
 def test_archives_round_trip(spark):
     html = "<p>é</p>" * 300
     pages = spark.createDataFrame([(1, "http://a/x y", html), (2, None, html), (3, "u", None), (4, "u", "short"), (5, "u", "short"),
                                    (6, "u\r\nX: 1", "\r\n\r\n" * 400)], "page_id long, url string, html string")
     folder = warc.fresh_dir(spark, "warc-test")
-    found = {r.record_id: r for r in warc.read_archives(warc.write_archives(
-        warc.page_records(pages), folder, "2024-01-01T00:00:00Z", archive_bytes=300)).collect()}
+    archives = warc.write_archives(warc.page_records(pages), folder, "2024-01-01T00:00:00Z", archive_bytes=300)
+    read = warc.read_archives(archives)
+    assert read.select(F.spark_partition_id()).distinct().count() == archives.count() > 1
+    found = {r.record_id: r for r in read.collect()}
     assert len(found) == 6
     assert (found["urn:page:1"].record_type, found["urn:page:1"].refers_to) == ("revisit", "urn:page:2")
     assert found["urn:page:1"].payload_bytes == len(html.encode()) and bytes(found["urn:page:2"].payload) == html.encode()

@@ -1,51 +1,57 @@
 """Mixing of sources to target weights, by proportionate fair scheduling.
 
-The corpus is dealt out block by block. In a cycle of slots, each source owes a number of
-blocks that follows from its weight; the j-th has a release time and a deadline that keep it
-near its even place in the cycle. Filling every slot with the released block of the earliest
-deadline meets all deadlines, so at any point of the mix each source is less than one block
-away from its exact share.
+The corpus is dealt out block by block. The j-th block of a source has a release time and a
+deadline that follow from the source's weight and keep the block near its even place in the mix.
+Filling every slot with the released block of the earliest deadline meets all deadlines, so at
+any point of the mix each source is less than one block away from its exact share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from fractions import Fraction
+from heapq import heappop, heappush
+from math import ceil, floor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlens.sources.tables import load
 
-#: Slots per cycle. Weights are rounded to whole slots, and no more sources can be mixed.
-CYCLE = 1000
+#: Blocks grow so that the corpus has no more than about so many, which bounds the schedule.
+MOST_BLOCKS = 1 << 17
 
 
-def tempered(sizes: Mapping[str | None, int], power: float = 0.8) -> dict[str | None, float]:
-    """Weights that grow with a source's size to a power below one, which lifts small sources."""
-    return {source: size ** power for source, size in sizes.items()}
+def tempered(sizes: Mapping[str | None, int], least: int = 1, power: float = 0.8) -> dict[str | None, float]:
+    """Weights that grow with a source's size to a power below one, which lifts small sources.
 
+    Sources smaller than ``least`` count as that large: they can't be dealt out in smaller portions."""
+    return {source: max(size, least) ** power for source, size in sizes.items()}
 
-def slots_owed(weights: Mapping[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """How many of the cycle's slots each source gets: one at least, else in proportion."""
-    if len(weights) > cycle:
-        raise ValueError(f"more than {cycle} sources")
-    if any(w <= 0 for w in weights.values()):
+
+def shares(weights: Mapping[str | None, float]) -> dict[str | None, Fraction]:
+    """Each source's exact share of the mix."""
+    if any(not w > 0 for w in weights.values()):
         raise ValueError("weights must be positive")
-    exact = {s: (cycle - len(weights)) * w / sum(weights.values()) for s, w in weights.items()}
-    owed = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(weights, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for source in by_rest[:cycle - sum(owed.values())]:
-        owed[source] += 1
-    return owed
-
-
-def schedule(owed: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source in a cycle as long as all sources' blocks together."""
-    cycle = sum(owed.values())
-    taken: dict[str | None, list[int]] = {s: [] for s in owed}
-    for slot in range(cycle):
-        released = [s for s in owed if len(taken[s]) < owed[s] and len(taken[s]) * cycle // owed[s] <= slot]
-        taken[min(released, key=lambda s: (-(-(len(taken[s]) + 1) * cycle // owed[s]), str(s)))].append(slot)
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    total = sum(exact.values())
+    return {s: w / total for s, w in exact.items()}
+
+
+def schedule(share: Mapping[str | None, Fraction], slots: int) -> dict[str | None, list[int]]:
+    """The slots of each source in a mix of ``slots`` blocks.
+
+    Block j is released when the source's exact share reaches j blocks, and due before it reaches j + 1."""
+    taken: dict[str | None, list[int]] = {s: [] for s in share}
+    sources = list(share)
+    waiting, released = [(0, n) for n in range(len(sources))], []
+    for slot in range(slots):
+        while waiting and waiting[0][0] <= slot:
+            n = heappop(waiting)[1]
+            heappush(released, (ceil((len(taken[sources[n]]) + 1) / share[sources[n]]), n))
+        n = heappop(released)[1]
+        taken[sources[n]].append(slot)
+        heappush(waiting, (floor(len(taken[sources[n]]) / share[sources[n]]), n))
     return taken
 
 
@@ -55,35 +61,31 @@ def mixed(docs: DataFrame, weights: Mapping[str | None, float] | None = None, bl
 
     Every document is used. The mix ends when the source that lasts longest has been read
     once; sources that run out before start again, and ``epoch`` tells a row's uses apart. By
-    default weights follow :func:`tempered`. A source missing from ``weights`` raises an error;
+    default weights follow :func:`tempered`. Given weights may belong to any number of sources; the
+    smaller the least of them, the longer the mix. A source missing from ``weights`` raises an error;
     null is a source of its own, and null texts count as empty. Input columns named ``slot`` or
     ``epoch`` are replaced.
 
-    A block holds about ``block_bytes`` of text: documents are dealt to their source's blocks by a
-    seeded hash, so a source of any size is spread over as many tasks as its rows are. Only the
-    schedule of one cycle is joined, a table of at most :data:`CYCLE` rows."""
+    A block holds about ``block_bytes`` of text, and more in a corpus of over :data:`MOST_BLOCKS`
+    blocks. Documents are dealt to their source's blocks by a seeded hash, so a source of any size is
+    spread over as many tasks as its rows are. Only the schedule is joined, one row for each block."""
     spark, kept = docs.sparkSession, [c for c in docs.columns if c not in ("slot", "epoch")]
-    found = (docs.groupBy("source").agg(F.sum(F.octet_length(F.coalesce("text", F.lit(""))) + 1).alias("size"))
-             .limit(CYCLE + 1).collect())
-    sizes = {r["source"]: r["size"] for r in found}
-    weights = tempered(sizes) if weights is None else {s: weights[s] for s in sizes}
-    plan = schedule(slots_owed(weights)) if sizes else {}
+    found = docs.groupBy("source").agg(F.sum(F.octet_length(F.coalesce("text", F.lit(""))) + 1).alias("size")).collect()
+    sizes = {r["source"]: r["size"] for r in sorted(found, key=lambda r: (r["source"] is not None, r["source"]))}
+    block_bytes = max(block_bytes, sum(sizes.values()) // MOST_BLOCKS)
     blocks = {s: -(-size // block_bytes) for s, size in sizes.items()}
+    share = shares(tempered(sizes, block_bytes) if weights is None else {s: weights[s] for s in sizes})
+    plan = schedule(share, max((ceil(blocks[s] / share[s]) for s in sizes), default=0))
 
-    def slot_of(source: str | None, nth: int) -> int:
-        return nth // len(plan[source]) * CYCLE + plan[source][nth % len(plan[source])]
-
-    end = max((slot_of(s, n - 1) for s, n in blocks.items()), default=0)
-    used = {s: end // CYCLE * len(plan[s]) + sum(slot <= end % CYCLE for slot in plan[s]) for s in plan}
-    table = spark.createDataFrame([(s, blocks[s], used[s], plan[s]) for s in plan],
-                                  "of string, blocks long, used long, slots array<int>")
-    nth = F.col("block") + F.col("epoch") * F.col("blocks")
+    table = spark.createDataFrame([(s, blocks[s], b, plan[s][b::blocks[s]]) for s in plan for b in range(blocks[s])],
+                                  "of string, blocks long, block long, slots array<int>")
+    counts = F.broadcast(table.where("block = 0").select(F.col("of").alias("counted"), "blocks"))
     return (docs.select(F.struct(*kept).alias("row"), F.xxhash64(F.lit(seed), F.struct(*kept)).alias("hash"))
-            .join(F.broadcast(table), F.col("row.source").eqNullSafe(F.col("of")))
-            .withColumn("block", F.pmod("hash", "blocks"))
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.floor((F.col("used") - 1 - F.col("block")) / F.col("blocks")))))
-            .select("row.*", (F.floor(nth / F.size("slots")) * CYCLE
-                              + F.element_at("slots", (nth % F.size("slots") + 1).cast("int"))).alias("slot"), "epoch"))
+            .join(counts, F.col("row.source").eqNullSafe(F.col("counted")))
+            .select("row", F.pmod("hash", "blocks").alias("nth"))
+            .join(F.broadcast(table), F.col("row.source").eqNullSafe(F.col("of")) & (F.col("nth") == F.col("block")))
+            .select("row.*", F.posexplode("slots").alias("epoch", "slot"))
+            .select(*kept, "slot", "epoch"))
 
 
 def write_mix(mix: DataFrame, path: str) -> None:

@@ -116,7 +116,9 @@ def write_archives(records: DataFrame, folder: str, date: str, archive_bytes: in
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """The records of all archives in the column ``path``, one task per archive at most."""
+    """The records of all archives in the column ``path``, each archive in a task of its own.
+
+    The number of tasks is given outright, or Spark would merge them: paths are few bytes, whatever they lead to."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
         for path in (p for batch in batches for p in batch["path"]):
@@ -131,7 +133,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         rows, size = [], 0
                 yield pd.DataFrame(rows, columns=columns)
 
-    return archives.select("path").repartition("path").mapInPandas(read, RECORD_SCHEMA)
+    return archives.select("path").repartitionByRange(max(archives.count(), 1), "path").mapInPandas(read, RECORD_SCHEMA)
 
 
 def page_records(pages: DataFrame) -> DataFrame:
