@@ -7,6 +7,7 @@ read again, so a failed run loses one stage at most and no stage computes anothe
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tweetlens.llm import decontamination, languages, mixing, sharding, simhash
 from tweetlens.session import fresh_dir
@@ -16,23 +17,32 @@ N_SHARDS = 8
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without any letter."""
-    lang = languages.identify(languages.train(docs), docs["text"])["lang"]
-    return docs.where(lang != languages.UNKNOWN)
+    """Drop documents in no language: those without any letter. Where ``lang`` is null, fill in the language found.
+
+    Languages are learned from the documents that name theirs. If none does, documents with letters stay as they are."""
+    model = languages.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    # An exploded column is computed once, however often it is used.
+    found = docs.withColumn("found", F.explode(F.array(languages.identify(model, F.col("text"))["lang"])))
+    return (found.where(F.col("found") != languages.UNKNOWN)
+            .select(*(F.coalesce("lang", "found").alias("lang") if c == "lang" else c for c in docs.columns)))
 
 
 def near_deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-copies."""
+    """Keep the first document of each group of near-copies. Texts without words are copies of each other."""
     return simhash.one_per_group(docs)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
+    """Drop documents that consist of benchmark passages to a twentieth or more."""
     return decontamination.without_contaminated(docs, load(spark, sf_dir, "benchmark", "item_id", "text"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target shares; documents of small sources come more than once."""
+    """Bring the sources to their target shares: all documents stay, and those of small sources come more than once.
+
+    The order is left to the next stage, which shuffles the corpus."""
     return mixing.mixed(docs).select(docs.columns)
 
 
