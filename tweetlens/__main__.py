@@ -4,6 +4,8 @@ Commands:
 
 - ``rankings TWEETS USERS OUT``: read tweet and profile files once and write the six
   rankings to ``OUT/<ranking>``.
+- ``ranking NAME TWEETS USERS OUT [--k N] [--place P] [--start DAY] [--end DAY]``: run one ranking
+  with its own parameters and write it to the new folder ``OUT``.
 - ``ingest TABLES OUT``: parse the tweet feed and the profile dump into tables and
   quarantines under ``OUT``, and print the line counts.
 - ``report NAME TABLES OUT``: run one report over the tables folder and write it as Parquet.
@@ -59,6 +61,14 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("tweets")
     r.add_argument("users")
     r.add_argument("out")
+    o = sub.add_parser("ranking", help="one ranking from tweet and profile files")
+    o.add_argument("name")
+    o.add_argument("tweets")
+    o.add_argument("users")
+    o.add_argument("out")
+    o.add_argument("--k", type=int)
+    for option in ("--place", "--start", "--end"):
+        o.add_argument(option)
     i = sub.add_parser("ingest", help="tweet and profile tables with quarantines")
     i.add_argument("tables")
     i.add_argument("out")
@@ -73,6 +83,11 @@ def main(argv: list[str] | None = None) -> int:
         from tweetlens.plans.outputs import run_all_rankings
 
         run_all_rankings(spark, args.tweets, args.users, args.out).show(100, truncate=False)
+    elif args.command == "ranking":
+        from tweetlens.plans.single_ranking import run_ranking
+
+        given = {p: v for p in ("k", "place", "start", "end") if (v := getattr(args, p)) is not None}
+        run_ranking(spark, args.name, args.tweets, args.users, args.out, **given).show(100, truncate=False)
     elif args.command == "ingest":
         from tweetlens.plans.ingest import write_profile_ingest, write_tweet_ingest
         from tweetlens.sources.tables import PROFILE_DUMP, TWEET_FEED, load

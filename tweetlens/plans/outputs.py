@@ -97,7 +97,8 @@ def _profile_keys(lines: DataFrame, place: str) -> DataFrame:
     return lines.select(F.explode(both).alias("t")).select("t.a", "t.key", "t.city")
 
 
-def _check_new_folders(spark: SparkSession, paths: list[str]) -> None:
+def check_new_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Raise an error if one of the folders exists."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for path in paths:
@@ -113,7 +114,7 @@ def run_all_rankings(spark: SparkSession, tweets_path: str, users_path: str, out
     """Read tweet and profile files once, write the six rankings to ``out_dir/<ranking>``
     as ``key<TAB>n`` lines, and return them stacked as ``analysis, rank, key, n``."""
     targets = {name: f"{out_dir.rstrip('/')}/{name}" for name in RANKINGS}
-    _check_new_folders(spark, list(targets.values()))
+    check_new_folders(spark, list(targets.values()))
 
     work_dir(spark)
     tweet_counts = (_tweet_keys(read_lines(spark, tweets_path), start, end)
