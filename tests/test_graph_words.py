@@ -30,16 +30,37 @@ def test_matches_reference_sql(spark, request, name, tables):
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
 
 
-def _brute_words(texts):
-    drop = re.compile(r"(?i)https?://[^ \t\n\x0b\f\r]*|[@#][^\W]+")
-    word = re.compile(r"[^\W_]+(?:['’][^\W_]+)*")
+def brute_words(text):
+    """The words of a text, read character by character."""
+    kind = lambda ch: "L" if unicodedata.category(ch)[0] == "L" or unicodedata.category(ch) == "Nd" else \
+        "M" if unicodedata.category(ch)[0] == "M" else ch
+    text = unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", text).lower())
+    text = re.sub(r"https?://[^ \t\n\x0b\f\r]*", " ", text)
+    for mark in "@#":
+        kept, i = [], 0
+        while i < len(text):
+            j = i + 1
+            while text[i] == mark and j < len(text) and kind(text[j]) in "LM_":
+                j += 1
+            kept.append(" " if j > i + 1 else text[i])
+            i = j
+        text = "".join(kept)
+    words, word = [], ""
+    for i, ch in enumerate(text + " "):
+        inside = kind(ch) == "L" or (word and kind(ch) == "M") or (
+            word and ch in "'’" and word[-1] not in "'’" and i + 1 < len(text) and kind(text[i + 1]) in "LM")
+        if inside:
+            word += ch
+        elif word:
+            words.append(word)
+            word = ""
+    return words
+
+
+def _brute_counts(texts):
     n, tweets = Counter(), defaultdict(set)
     for tid, text in texts:
-        for w in word.findall(drop.sub(" ", text)):
-            if any(unicodedata.category(ch)[0] not in "LN" or unicodedata.category(ch) in ("Nl", "No")
-                   for ch in w if ch not in "'’"):
-                continue
-            w = unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", w).lower())
+        for w in brute_words(text):
             n[w] += 1
             tweets[w].add(tid)
     return {w: (n[w], len(tweets[w])) for w in n}
@@ -47,7 +68,7 @@ def _brute_words(texts):
 
 def test_word_counts_match_brute_force(spark, sf001):
     _, rows = duckdb_rows(sf001, f"SELECT tweet_id, text FROM ({DEDUPE_TWEETS_SQL})")
-    want = _brute_words(rows)
+    want = _brute_counts(rows)
     got = {r.word: (r.n, r.tweets) for r in W.word_counts(spark, sf001).collect()}
     assert want
     assert got == want
@@ -59,6 +80,10 @@ def test_word_counts_fold_case_and_compatibility_forms(spark):
                                 (2, "fine caf\u00e9 CAF\u00c9 #caf\u00e9 9lives")], "tweet_id long, text string")
     got = {r.word: (r.n, r.tweets) for r in W.word_counts_of_tweets(df).collect()}
     assert got == {"hello": (3, 1), "don't": (1, 1), "fine": (2, 2), "caf\u00e9": (2, 1), "9lives": (1, 1)}
+    # An accent stored as a mark of its own, links and handles that touch, an underscore and stray apostrophes.
+    df = spark.createDataFrame([(3, "cafe\u0301 @http://x.io a_b 'rock''n roll' #cafe\u0301s@x y\u0301"), (4, None), (5, "")], df.schema)
+    got = {r.word: (r.n, r.tweets) for r in W.word_counts_of_tweets(df).collect()}
+    assert got == {w: (1, 1) for w in ("caf\u00e9", "a", "b", "rock", "n", "roll", "\u00fd")}
 
 
 def _edges(spark, tables_dir):
