@@ -11,6 +11,7 @@ CASES = {
     "upsert_profile_updates": (P.upsert_profile_updates, P.UPSERT_PROFILE_UPDATES_SQL),
     "profile_history": (P.profile_history, P.PROFILE_HISTORY_SQL),
     "profile_as_of": (P.profile_as_of, P.PROFILE_AS_OF_SQL),
+    "tweets_with_home_at_time": (P.tweets_with_home_at_time, P.TWEETS_WITH_HOME_AT_TIME_SQL),
 }
 
 

@@ -8,12 +8,18 @@ Commands:
   with its own parameters and write it to the new folder ``OUT``.
 - ``ingest TABLES OUT``: parse the tweet feed and the profile dump into tables and
   quarantines under ``OUT``, and print the line counts.
+- ``refresh TABLES OUT DAY``: bring the per-day tweet summary in ``OUT`` up to date with the lines that landed on
+  ``DAY`` (yyyy-MM-dd).
+- ``live-cities TWEETS EDITS PROFILES OUT [--once]``: keep tweets per city current in ``OUT`` while Parquet files of
+  tweet lines and profile edits land, until stopped or, with ``--once``, until all present files are read.
+- ``search TABLES INDEX WORD... [--k N]``: find tweets by words; the index is built first if ``INDEX`` has none.
 - ``report NAME TABLES OUT``: run one report over the tables folder and write it as Parquet.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 import sys
 
@@ -76,6 +82,19 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("name", choices=sorted(REPORTS))
     p.add_argument("tables")
     p.add_argument("out")
+    f = sub.add_parser("refresh", help="take one landing day into the per-day summary")
+    f.add_argument("tables")
+    f.add_argument("out")
+    f.add_argument("day", type=dt.date.fromisoformat)
+    c = sub.add_parser("live-cities", help="tweets per city while files arrive")
+    for path in ("tweets", "edits", "profiles", "out"):
+        c.add_argument(path)
+    c.add_argument("--once", action="store_true")
+    s = sub.add_parser("search", help="find tweets by words")
+    s.add_argument("tables")
+    s.add_argument("index")
+    s.add_argument("words", nargs="+")
+    s.add_argument("--k", type=int, default=10)
     args = parser.parse_args(argv)
 
     spark = build_session("tweetlens")
@@ -97,6 +116,27 @@ def main(argv: list[str] | None = None) -> int:
         counts = {"tweets": write_tweet_ingest(spark, feed, f"{args.out}/tweets"),
                   "profiles": write_profile_ingest(spark, dump, f"{args.out}/profiles")}
         print(json.dumps(counts))
+    elif args.command == "refresh":
+        from tweetlens.plans.daily import DailySummary
+        from tweetlens.plans.ingest import FEED_COLUMNS
+        from tweetlens.sources.tables import TWEET_FEED, load
+
+        touched = DailySummary(spark, args.out).add_day(load(spark, args.tables, TWEET_FEED, *FEED_COLUMNS), args.day)
+        print(json.dumps({"changed_days": touched}))
+    elif args.command == "live-cities":
+        from tweetlens.plans.ingest import ingest_profiles_of_dump
+        from tweetlens.streaming.live_cities import LiveCityTotals
+
+        profiles = ingest_profiles_of_dump(spark.read.parquet(args.profiles).select("src_file", "line_no", "value"))
+        LiveCityTotals(spark, args.out).start(args.tweets, args.edits, profiles, available_now=args.once).awaitTermination()
+    elif args.command == "search":
+        from tweetlens.plans.ingest import tweets
+        from tweetlens.plans.search import build_index, search
+        from tweetlens.sources.releases import Releases
+
+        if not Releases(spark, args.index).number():
+            build_index(spark, tweets(spark, args.tables, "text"), args.index)
+        search(spark, args.index, [" ".join(args.words)], args.k).show(args.k, truncate=False)
     else:
         _report(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
     return 0

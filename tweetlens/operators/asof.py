@@ -22,33 +22,23 @@ def as_of(events: DataFrame, versions: DataFrame, key: str, at: str, valid_from:
     Events and versions are sorted together by time, but one key's rows never all go to one task: they
     are split into buckets of time. What a bucket's first events need from earlier buckets, the last version there, is
     carried over in a table of one row per key and bucket that has versions."""
-    version = F.struct(*versions.columns)
-    from_micros = F.coalesce(epoch_micros(F.col(valid_from)), F.lit(BEGINNING))
-    bucket = lambda time: F.when(time == BEGINNING, time).otherwise(F.floor(time / F.lit(bucket_micros)))
-
-    timed = versions.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_key"), from_micros.alias("_time"), F.struct(*order).alias("_order"), version.alias("_version"))
-    timed = timed.withColumn("_bucket", bucket(F.col("_time")))
-    asked = events.select(F.col(key).alias("_key"), F.coalesce(epoch_micros(F.col(at)), F.lit(BEGINNING)).alias("_time"),
-                          F.struct(*events.columns).alias("_event")).withColumn("_bucket", bucket(F.col("_time")))
-
-    # The last version of each bucket holds from the next bucket on, until the next bucket with versions ends.
-    last = timed.groupBy("_key", "_bucket").agg(F.max(F.struct("_time", "_order", "_version")).alias("_last"))
-    by_key = Window.partitionBy("_key").orderBy("_bucket")
-    spans = last.select("_key", F.col("_bucket").alias("_since"), F.lead("_bucket").over(by_key).alias("_until"), F.col("_last._version").alias("_carried"))
-    days = asked.where("_key IS NOT NULL").select("_key", "_bucket").distinct()
-    carried = (days.join(spans, "_key").where((F.col("_since") < F.col("_bucket")) & (F.col("_until").isNull() | (F.col("_until") >= F.col("_bucket"))))
-               .select("_key", F.col("_bucket"), F.lit(BEGINNING - 1).alias("_time"), "_carried"))
-
-    def row(time: Column, rank: int, order_: Column, version_: Column, event: Column) -> list[Column]:
-        return [F.col("_key"), F.col("_bucket"), time.alias("_time"), F.lit(rank).alias("_rank"), order_.alias("_order"),
-                version_.alias("_version"), event.alias("_event")]
-
-    types = {f.name: f.dataType for f in (*timed.schema, *asked.schema)}
-    no_order, no_version, no_event = (F.lit(None).cast(types[c]) for c in ("_order", "_version", "_event"))
-    stacked = (timed.select(*row(F.col("_time"), 1, F.col("_order"), F.col("_version"), no_event))
-               .union(carried.select(*row(F.col("_time"), 0, no_order, F.col("_carried"), no_event)))
-               .union(asked.select(*row(F.col("_time"), 2, no_order, no_version, F.col("_event")))))
+    def placed(rows: DataFrame, time: str, name: str, value: Column, rank: int) -> DataFrame:
+        micros = F.coalesce(epoch_micros(F.col(time)), F.lit(BEGINNING))
+        return (rows.select(F.col(key).alias("_key"), micros.alias("_time"), F.lit(rank).alias("_rank"), value.alias(name),
+                            *([F.struct(*order).alias("_order")] if name == "_version" else []))
+                .withColumn("_bucket", F.when(F.col("_time") > BEGINNING, F.floor(F.col("_time") / bucket_micros)).otherwise(BEGINNING)))
+
+    known = placed(versions.where(F.col(key).isNotNull()), valid_from, "_version", F.struct(*versions.columns), 1)
+    asked = placed(events, at, "_event", F.struct(*events.columns), 2)
+
+    last = known.groupBy("_key", "_bucket").agg(F.max(F.struct("_time", "_order", "_version")).alias("_last"))
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
+    carried = (asked.select("_key", "_bucket", F.lit(True).alias("_asked")).distinct()
+               .unionByName(last.select("_key", "_bucket", F.col("_last._version").alias("_version")), allowMissingColumns=True)
+               .withColumn("_version", F.last("_version", ignorenulls=True).over(earlier)).where("_asked")
+               .select("_key", "_bucket", F.lit(BEGINNING).alias("_time"), F.lit(0).alias("_rank"), "_version"))
+
     so_far = Window.partitionBy("_key", "_bucket").orderBy("_time", "_rank", "_order").rowsBetween(Window.unboundedPreceding, 0)
-    return (stacked.withColumn("version", F.last("_version", ignorenulls=True).over(so_far))
+    return (known.unionByName(carried, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
+            .withColumn("version", F.last("_version", ignorenulls=True).over(so_far))
             .where("_rank = 2").select("_event.*", "version"))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tweetlens.functions import text as T
 from tweetlens.functions.dates import ntz_lit
+from tweetlens.operators.asof import as_of
 from tweetlens.operators.sequences import with_next
 from tweetlens.plans import sqltext as S
-from tweetlens.plans.ingest import INGEST_PROFILES_SQL, ingest_profiles
+from tweetlens.plans.ingest import DEDUPE_TWEETS_SQL, INGEST_PROFILES_SQL, ingest_profiles, tweets
 from tweetlens.sources.tables import PROFILE_UPDATES, load
 
 DEFAULT_AS_OF = dt.datetime(2009, 9, 18, 0, 0, 0)
@@ -88,6 +89,16 @@ def profile_as_of(spark: SparkSession, tables_dir: str, at: dt.datetime = DEFAUL
             .select("user_id", F.col("v.location").alias("location"), clean_city(F.col("v.location")).alias("city")))
 
 
+def tweets_with_home_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tweet with its author's location as it stood when the tweet was written.
+
+    ``update_id`` names the edit that set the location; it is null for the dump's version and if there is none."""
+    versions = profile_versions(ingest_profiles(spark, tables_dir), _edits(spark, tables_dir))
+    located = as_of(tweets(spark, tables_dir, "user_id", "created_at"), versions, "user_id", "created_at", "valid_from", ["update_id"])
+    return located.select("tweet_id", "user_id", "created_at", "version.update_id", "version.location",
+                          clean_city(F.col("version.location")).alias("city"))
+
+
 # ------------------------------------------------ result stated in SQL (DuckDB)
 
 _CITY = (f"CASE WHEN {S.city_of('location')} <> '' AND NOT regexp_full_match({S.city_of('location')}, '[0-9]+') "
@@ -130,3 +141,12 @@ SELECT user_id, location, {_CITY} AS city FROM (
   FROM ({_VERSIONS}) WHERE valid_from IS NULL OR valid_from <= TIMESTAMP '2009-09-18 00:00:00')
 WHERE rn = 1 AND op <> 'delete'
 """
+
+TWEETS_WITH_HOME_AT_TIME_SQL = f"""
+SELECT tweet_id, user_id, created_at, update_id, location, {_CITY} AS city FROM (
+  SELECT t.tweet_id, t.user_id, t.created_at, v.update_id, v.location, row_number() OVER (
+           PARTITION BY t.tweet_id ORDER BY v.valid_from DESC NULLS LAST, v.update_id DESC NULLS LAST) AS rn
+  FROM ({DEDUPE_TWEETS_SQL}) t
+  LEFT JOIN ({_VERSIONS}) v ON t.user_id = v.user_id AND (v.valid_from IS NULL OR v.valid_from <= t.created_at))
+WHERE rn = 1
+"""
