@@ -142,6 +142,16 @@ def test_undisputed_characters_are_cut_alike(tokenizer_file):
             assert [m.span() for m in token_counts.PRE_TOKEN.finditer(text)] == [x[1] for x in pre.pre_tokenize_str(text)]
 
 
+def test_near_duplicates_of_odd_rows(spark):
+    long = " ".join(f"w{i % 977}" for i in range(150_000))
+    docs = spark.createDataFrame([(None, "some words here"), (2, "some words here"), (2, "some words here"), (None, "on its own"), (3, long), (4, long + " x")], DOCS)
+    docs = docs.withColumn("fingerprint", F.lit("clash"))
+    assert rows(simhash.near_duplicates(docs), "doc_id", "component_id") == sorted(
+        [(None, 2), (2, 2), (2, 2), (None, None), (3, 3), (4, 3)], key=str)
+    assert rows(simhash.one_per_group(docs), "doc_id") == [(2,), (2,), (3,), (None,), (None,)]
+    assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_languages_held_out_and_mixed(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     truth = {r.doc_id: r.lang for r in docs.collect()}

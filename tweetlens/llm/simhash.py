@@ -146,20 +146,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     Fingerprints link when they differ in at most ``max_bits`` bits, and ``component_id`` is
     the smallest ``doc_id`` reachable over links. Null, empty and blank texts have fingerprint
     zero and link like any other; a text shorter than a shingle is one shingle. Repeated rows
-    stay repeated, and columns other than ``doc_id`` and ``text`` are ignored.
+    stay repeated, and columns other than ``doc_id`` and ``text`` are ignored. A row without ``doc_id`` names
+    no group: it belongs to that of its fingerprint, or to none.
 
     Equal fingerprints are merged before anything else, so a group of copies counts once. At
     an anchor the points are joined by stars, never by all their pairs."""
     work_dir(docs.sparkSession)
     fingerprint = F.pandas_udf(lambda texts: texts.map(lambda t: simhash(t, shingle_words)).astype("int64"), "long")
     marked = docs.select("doc_id", fingerprint(F.coalesce("text", F.lit("")).cast("binary")).alias("fingerprint")).checkpoint()
-    points = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    points = marked.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
     links = (points.mapInPandas(lambda b: _sent_to_anchors(b, max_bits), "anchor long, fingerprint long, id long")
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInPandas(lambda b: _compared(b, max_bits), "src long, dst long"))
     groups = (points.join(connected(links), F.col("id") == F.col("node"), "left")
               .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
-    return (marked.join(groups, "fingerprint")
+    return (marked.join(groups, "fingerprint", "left")
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
 
 
@@ -169,6 +170,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, columns unchanged, of the smallest ``doc_id`` in each group of near-copies."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs``, columns unchanged, of the smallest ``doc_id`` in each group of near-copies.
+
+    Rows without ``doc_id`` stay."""
+    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
