@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
-
-from pyspark.ml import PipelineModel
+from math import exp, log, log1p
 
 from tests.oracle import duckdb_rows
 from tweetlens.plans import model as M
@@ -15,18 +13,34 @@ from tweetlens.plans.ingest import DEDUPE_TWEETS_SQL, tweets
 from tweetlens.plans.places import geotagged_profile_places, resolve_profile_places
 
 
-def test_model_is_saved_with_vocabulary_and_scores_held_out_users(spark, sf001, tmp_path):
+def test_model_beats_the_most_common_place(spark, sf001, tmp_path):
     path = str(tmp_path / "model")
-    out = M.home_city_model(spark, sf001, model_dir=path)
-    rows = out.collect()
+    rows = M.home_city_model(spark, sf001, model_dir=path).collect()
     labelled = {r.user_id for r in resolve_profile_places(spark, sf001).where("place_id IS NOT NULL").collect()}
-    assert {r.user_id for r in rows} == {u for u in labelled if int(u) % 10 == 0}
+    assert {r.user_id for r in rows} == {u for u in labelled if int(u) % 10 == 0} and len(rows) >= 50
     assert all(r.correct == (r.label == r.predicted) for r in rows)
-    loaded = PipelineModel.load(path)
-    terms = M.user_terms(M.tweets_of_both_feeds(spark, sf001)).groupBy("term").count().collect()
-    assert any(r["count"] == 1 for r in terms)
-    assert sorted(loaded.stages[0].vocabulary) == sorted(r.term for r in terms)
-    assert os.path.isdir(path)
+    report = spark.read.parquet(f"{path}/accuracy").first()
+    assert report.users == len(rows) and report.accuracy == sum(r.correct for r in rows) / len(rows)
+    assert report.accuracy >= report.most_common + 0.02
+
+
+def test_scores_match_their_definition(spark, tmp_path):
+    labels = {"1": 7, "2": 7, "3": 8, "4": 9}
+    terms = {("1", "a"), ("1", "the"), ("2", "the"), ("3", "b"), ("3", "the"), ("5", "b"), ("5", "the"), ("5", "new"), ("6", "new")}
+    frame = spark.createDataFrame(sorted(terms), "user_id string, term string")
+    M.train(frame, spark.createDataFrame(list(labels.items()), "user_id string, label long"), str(tmp_path / "m"))
+    found = M.predict(spark.createDataFrame([("5",), ("6",), ("7",)], "user_id string"), frame, str(tmp_path / "m")).collect()
+    known = [(t, labels[u]) for u, t in terms if u in labels]
+
+    def scores(user):
+        mine = {t for u, t in terms if u == user} & {t for t, _ in known}
+        share = lambda t, p: known.count((t, p)) / sum(x == t for x, _ in known)
+        return {p: log(list(labels.values()).count(p) / 4) + sum(
+            log1p(M.LIFT * share(t, p)) - log1p(M.LIFT * sum(q == p for _, q in known) / len(known)) for t in mine) for p in (7, 8, 9)}
+
+    for r in found:
+        s = scores(r.user_id)
+        assert r.place_id == max(s, key=lambda p: (s[p], -p)) and abs(r.score - exp(max(s.values())) / sum(map(exp, s.values()))) < 1e-9
 
 
 def test_predictions_cover_every_unplaced_author_once(spark, sf001, tmp_path):
@@ -53,13 +67,6 @@ def test_topics_partition_all_hashtags(spark, sf001):
     assert 1 in {r.tweets for r in out}
 
 
-def test_term_lists_keep_users_without_terms(spark):
-    users = spark.createDataFrame([("1",), ("2",)], "user_id string")
-    terms = spark.createDataFrame([("1", "vo"), ("1", "zz")], "user_id string, term string")
-    got = {r.user_id: sorted(r.terms) for r in M.term_lists(users, terms).collect()}
-    assert got == {"1": ["vo", "zz"], "2": []}
-
-
 def test_model_learns_from_both_feeds(spark, tiny, tmp_path):
     # These tweets and profiles are made up for this test: only local_feed tells the two places apart.
     places = spark.read.parquet(f"{tiny}/place_names.parquet")
