@@ -252,6 +252,21 @@ def test_short_lines_go_only_if_equal(spark):
         (1, "Yes\nPage 1\na b c d\nk l m n", 0), (2, "No\nPage 2\na b c x", 1), (3, "Page", 1), (4, "a b c", 1)]
 
 
+def test_repeated_lines_in_odd_documents(spark):
+    long = "w " * 50_000
+    docs = spark.createDataFrame([(1, "a\tb\x0b c \nx")] * 2 + [(2, "a b c\n" + long), (3, long + "\r\n a  b\fc")], DOCS)
+    assert rows(line_dedup.without_repeated_lines(docs), "doc_id", "text", "n_dropped") == [
+        (1, "a\tb\x0b c \nx", 0), (1, "a\tb\x0b c \nx", 0), (2, long, 1), (3, "", 2)]
+    assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_only_lines_at_the_given_places_are_taken(spark):
+    docs = spark.createDataFrame([(i, f"a {i}\n\n b  {i}\nc") for i in range(-50, 50)], DOCS)
+    places = spark.createDataFrame([(i, abs(i) % 2 * 2) for i in range(-50, 50, 3)], "doc_id long, line_no int")
+    assert set(map(tuple, line_dedup._lines_at(docs, places).collect())) == {
+        (i, abs(i) % 2 * 2, f"{'ab'[i % 2]} {i}") for i in range(-50, 50, 3)}
+
+
 def test_repeated_lines_match_all_pairs(spark):
     rng = random.Random(3)
     lines = [" ".join(rng.choices("abc", k=rng.randint(0, 6))) for _ in range(150)]

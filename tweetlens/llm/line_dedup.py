@@ -8,6 +8,9 @@ hashed keys of itself without each of its words, and lines that share a key are
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,38 +24,62 @@ from tweetlens.sources.tables import load
 NEAR_WORDS = 5
 
 
+#: White space inside a line, and the kinds of it that are not a plain space.
+BLANKS = " \t\x0b\f\r"
+#: Bitmaps that mark lines by the hash of their document. Spark's bitmaps take 4 KB each, so all of them take 8 MB.
+BITMAPS = 2048
+
+
 def _tidy(line: Column) -> Column:
-    """The line with single spaces, and none at its ends."""
-    return F.trim(one_spaced(line))
+    """The line with single spaces, and none at its ends. Only lines that need it go through the pattern."""
+    line = F.btrim(line, F.lit(BLANKS))
+    untidy = reduce(or_, (F.contains(line, F.lit(blank)) for blank in ("  ", *BLANKS[1:])))
+    return F.when(untidy, one_spaced(line)).otherwise(line)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no, line`` of every line that is not blank, tidied."""
+def _raw_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, line_no, line`` of every line that is not blank, as it stands in the text."""
     return (docs.where("doc_id IS NOT NULL")
             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .withColumn("line", _tidy(F.col("line"))).where("line != ''"))
+            .where(F.btrim("line", F.lit(BLANKS)) != ""))
 
 
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``doc_id, line_no, line`` of the lines at ``places``; only these are taken out of their texts and tidied."""
-    wanted = places.groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted"))
-    return (docs.select("doc_id", "text").join(wanted, "doc_id")
-            .select("doc_id", "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-            .select("doc_id", F.inline(F.transform("wanted", lambda i: F.struct(
-                i.alias("line_no"), _tidy(F.get("lines", i)).alias("line"))))))
+    """``doc_id, line_no, line`` of the lines at ``places``, which are distinct, tidied.
+
+    Bitmaps of fixed size mark these places, so that the other lines are left out before the shuffle. They may let
+    some more lines pass, the more the larger the corpus; the last join drops those. It is an inner one, since Spark
+    would move a semi join ahead of the bitmaps."""
+    bitmap = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAPS)).alias("bitmap")
+    bit = F.bitmap_bit_position(F.xxhash64("doc_id", "line_no")).alias("bit")
+    marks = places.groupBy(bitmap).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (_raw_lines(docs).select("*", bitmap, bit).join(F.broadcast(marks), "bitmap")
+              .where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1))
+    return marked.join(places, ["doc_id", "line_no"]).select("doc_id", "line_no", _tidy(F.col("line")).alias("line"))
 
 
-def _halves(line: Column) -> Column:
-    """Hashes of a line's first and last words, a little under half of them each.
+def _halves(line: Column, n: Column) -> dict[str, Column]:
+    """Hashes of a line's first and last words, a little under half of its ``n`` words each.
 
     One edit leaves the words before or after it alone, so lines one edit apart share a hash. As
     they may differ in length by one, each line is also halved as if it were a word shorter. Null for
     lines too short to have near copies."""
-    n = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     sizes = [F.greatest(F.floor((n - m) / 2), F.lit(0)).cast("int") for m in (1, 2)]
-    return F.when(n >= NEAR_WORDS - 1, F.array_distinct(F.array(*(
-        F.xxhash64(F.lit(side), k, F.call_function("substring_index", line, F.lit(" "), k * side))
-        for k in sizes for side in (1, -1)))))
+    return {f"half{i}": F.when(n >= NEAR_WORDS - 1, F.xxhash64(
+        F.lit(side), k, F.call_function("substring_index", line, F.lit(" "), k * side)))
+        for i, (k, side) in enumerate(product(sizes, (1, -1)))}
+
+
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, line_no, halves`` of the first of each group of equal lines."""
+    line = F.col("line")
+    lines = (_raw_lines(docs).withColumn("line", _tidy(line))
+             .withColumn("n", F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1))
+    halves = _halves(line, F.col("n"))
+    return (lines.select("doc_id", "line_no", F.unhex(F.sha2("line", 256)).alias("digest"), *(h.alias(k) for k, h in halves.items()))
+            .groupBy("digest").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), *(F.first(k).alias(k) for k in halves))
+            .select("first.*", F.array_distinct(F.array(*halves)).alias("halves")))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -149,11 +176,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     Equal lines are found by their SHA-256, so only lines that share half their words with another
     line are read again and compared by their text."""
     place = F.struct("doc_id", "line_no")
-    distinct = _stored(
-        _lines(docs).groupBy(F.unhex(F.sha2("line", 256)).alias("digest"))
-        .agg(F.min(F.struct("doc_id", "line_no", _halves(F.col("line")).alias("halves"))).alias("first"))
-        .select("first.*"))
-    halves = distinct.select("doc_id", "line_no", F.explode("halves").alias("half"))
+    distinct = _stored(_distinct_lines(docs))
+    halves = distinct.select("doc_id", "line_no", F.explode("halves").alias("half")).where("half IS NOT NULL")
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     alike = _stored(halves.join(shared, "half", "left_semi").select("doc_id", "line_no").distinct())
     near = near_copies(_stored(_lines_at(docs, alike).select(place.alias("first"), F.split("line", " ").alias("w"))))
