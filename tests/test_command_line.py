@@ -20,3 +20,13 @@ def test_ingest_command_counts_add_up(spark, tiny, tmp_path, capsys):
     counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     t = counts["tweets"]
     assert t["read"] == t["parsed"] + t["quarantined"] and t["parsed"] > 0
+
+
+def test_stored_tables_are_repaired_and_erased_once(sf001, tmp_path, capsys):
+    import json
+
+    stored = str(tmp_path / "stored")
+    said = lambda *args: main(list(args)) or json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert main(["store", sf001, stored]) == 0
+    assert said("repair", stored)["repaired"] > 0 == said("repair", stored)["repaired"]
+    assert said("erase", sf001, stored)["users"] > 0

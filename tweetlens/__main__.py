@@ -95,6 +95,13 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("index")
     s.add_argument("words", nargs="+")
     s.add_argument("--k", type=int, default=10)
+    t = sub.add_parser("store", help="tables that can be corrected later: tweets, rejected lines, profile lines")
+    t.add_argument("tables")
+    t.add_argument("out")
+    sub.add_parser("repair", help="move tweets with tabs in their text from the rejected lines to the tweets").add_argument("stored")
+    e = sub.add_parser("erase", help="remove all stored lines of users who deleted their profile")
+    e.add_argument("tables")
+    e.add_argument("stored")
     args = parser.parse_args(argv)
 
     spark = build_session("tweetlens")
@@ -137,6 +144,17 @@ def main(argv: list[str] | None = None) -> int:
         if not Releases(spark, args.index).number():
             build_index(spark, tweets(spark, args.tables, "text"), args.index)
         search(spark, args.index, [" ".join(args.words)], args.k).show(args.k, truncate=False)
+    elif args.command in ("store", "repair", "erase"):
+        from tweetlens.plans.ingest import FEED_COLUMNS
+        from tweetlens.plans.stored_lines import StoredLines
+        from tweetlens.sources.tables import PROFILE_DUMP, PROFILE_UPDATES, TWEET_FEED, load
+
+        if args.command == "store":
+            StoredLines(spark, args.out).fill(load(spark, args.tables, TWEET_FEED, *FEED_COLUMNS), load(spark, args.tables, PROFILE_DUMP))
+        elif args.command == "repair":
+            print(json.dumps({"repaired": StoredLines(spark, args.stored).repair().count()}))
+        else:
+            print(json.dumps({"users": StoredLines(spark, args.stored).erase(load(spark, args.tables, PROFILE_UPDATES)).count()}))
     else:
         _report(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
     return 0
