@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.oracle import assert_same_rows
+from tweetlens.operators import products
 from tweetlens.plans import gaps, suggestions
 
 
@@ -26,6 +29,23 @@ def test_a_busy_author_is_split(spark, monkeypatch):
     assert found["a", 1] == "@1" and ("bot", 1) not in found
 
 
+def test_blocks_of_authors_and_handles_change_nothing(spark, monkeypatch):
+    mentions = spark.createDataFrame([(f"u{u}", f"@{h}") for u in range(60) for h in range(30) if (u * h + u + h) % 7 < 2], "user_id string, handle string")
+    whole = sorted(map(tuple, suggestions.suggestions(mentions).collect()))
+    monkeypatch.setattr(suggestions, "COLUMNS", 8)
+    monkeypatch.setattr(products, "BLOCK_PAIRS", 100)
+    assert sorted(map(tuple, suggestions.suggestions(mentions).collect())) == whole and len(whole) > 200
+
+
+def test_sums_of_weights_are_added_in_pieces(monkeypatch):
+    monkeypatch.setattr(products, "AT_ONCE", 7)
+    pairs = pa.table({"row": ["a", "a", "b", "c", "a", "d"], "item": ["x", "y", "x", "unknown", "z", None]})
+    weights = pa.table({"item": ["x", "y", "x", "z", "y", "z", "z"], "column": [3, 3, 5, 9, 9, 3, 5], "weight": [1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0]})
+    found = {r: (n, tuple(t)) for rows, known, total in products.sums(pairs, weights, np.array([3, 5, 9]))
+             for r, n, t in zip(rows.to_pylist(), known.tolist(), total.tolist())}
+    assert found == {"a": (3, (35.0, 68.0, 24.0)), "b": (1, (1.0, 4.0, 0.0)), "c": (0, (0.0, 0.0, 0.0)), "d": (0, (0.0, 0.0, 0.0))}
+
+
 def test_gaps_of_made_up_files(spark):
     files = [f"feed/{f}" for f in ("2009-09-18/h07/a", "2009-09-18/h10/a", "2009-09-18/h10/a", "2009-09-19/h01/A", "2009-09-31/h01/a",
                                    "2009-09-18/h24/a", "2009-09-18/h7/a", "readme")]
