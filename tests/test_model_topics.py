@@ -43,6 +43,16 @@ def test_scores_match_their_definition(spark, tmp_path):
         assert r.place_id == max(s, key=lambda p: (s[p], -p)) and abs(r.score - exp(max(s.values())) / sum(map(exp, s.values()))) < 1e-9
 
 
+def test_blocks_of_users_change_nothing(spark, tmp_path, monkeypatch):
+    terms = spark.createDataFrame([(str(u), f"w{w}") for u in range(40) for w in range(12) if u * w % 5 < 2], "user_id string, term string")
+    M.train(terms, spark.createDataFrame([(str(u), u % 4) for u in range(20)], "user_id string, label long"), str(tmp_path / "m"))
+    users = spark.createDataFrame([(str(u),) for u in range(45)], "user_id string")
+    found = lambda: sorted((r.user_id, r.place_id, round(r.score, 9)) for r in M.predict(users, terms, str(tmp_path / "m")).collect())
+    whole = found()
+    monkeypatch.setattr(M, "BLOCK_TERMS", 30)
+    assert found() == whole and len(whole) == 45
+
+
 def test_predictions_cover_every_unplaced_author_once(spark, sf001, tmp_path):
     preds = M.home_city_predictions(spark, sf001, model_dir=str(tmp_path / "m")).collect()
     authors = {u for (u,) in duckdb_rows(sf001, f"SELECT DISTINCT user_id FROM ({DEDUPE_TWEETS_SQL})")[1]}
