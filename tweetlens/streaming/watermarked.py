@@ -45,15 +45,16 @@ def remember_lines(marked: DataFrame, root: str, batch_id: int) -> None:
 
 
 def arrivals_with_watermark(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
-                            delay: dt.timedelta) -> tuple[DataFrame, DataFrame]:
+                            delay: dt.timedelta, *carry: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Well-formed, not yet seen lines of a batch with the watermark in force at their
-    arrival (null before any line arrived), and the batch's new state."""
-    batch = batch.dropDuplicates(["src_file", "line_no"])
-    days = [r[0] for r in batch.select(F.col("landed_at").cast("date")).distinct().collect()]
-    lines = (parse_lines(batch)
-             .where(F.col("reason").isNull())
-             .join(_seen_lines(spark, root, batch_id, days), ["src_file", "line_no"], "left_anti")
-             .select("src_file", "line_no", "user_id", "tweet_id", "text", "created_at", "landed_at"))
+    arrival (null before any line arrived), the batch's new state, and the parsed lines, which the caller unpersists.
+
+    A line has its place, its times and the ``carry`` columns. It is parsed once, and only these columns are shuffled."""
+    parsed = (parse_lines(batch).where(F.col("reason").isNull())
+              .select("src_file", "line_no", "created_at", "landed_at", *carry)
+              .dropDuplicates(["src_file", "line_no"]).persist())
+    days = [r[0] for r in parsed.select(F.col("landed_at").cast("date")).distinct().collect()]
+    lines = parsed.join(_seen_lines(spark, root, batch_id, days), ["src_file", "line_no"], "left_anti")
     carried = latest_batch(spark, f"{root}/state", STATE_SCHEMA, batch_id).first()
     carried_max = carried["max_created"] if carried else None
     per_arrival = lines.groupBy("landed_at").agg(F.max("created_at").alias("m"))
@@ -67,7 +68,7 @@ def arrivals_with_watermark(spark: SparkSession, batch: DataFrame, root: str, ba
     batch_max = per_arrival.agg(F.max("m")).first()[0]
     new_max = max([m for m in (carried_max, batch_max) if m is not None], default=None)
     state = spark.createDataFrame([(new_max,)], STATE_SCHEMA)
-    return marked, state
+    return marked, state, parsed
 
 
 class HourlyHashtagCounts:
@@ -82,7 +83,7 @@ class HourlyHashtagCounts:
         self.delay = delay
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        marked, state = arrivals_with_watermark(self.spark, batch, self.root, batch_id, self.delay)
+        marked, state, parsed = arrivals_with_watermark(self.spark, batch, self.root, batch_id, self.delay, "text")
         marked = marked.persist()
         late = F.col("watermark").isNotNull() & (F.col("created_at") < F.col("watermark"))
         write_batch(marked.where(late).select("src_file", "line_no", "created_at", "landed_at", "watermark"),
@@ -110,6 +111,7 @@ class HourlyHashtagCounts:
             write_batch(closed, f"{self.root}/closed", batch_id)
         write_batch(state, f"{self.root}/state", batch_id)
         marked.unpersist()
+        parsed.unpersist()
 
     def start(self, landing_dir: str, checkpoint: str, files_per_batch: int | None = None,
               available_now: bool = True) -> StreamingQuery:
@@ -150,7 +152,7 @@ class StreamingSessions:
         self.gap = gap
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        marked, state = arrivals_with_watermark(self.spark, batch, self.root, batch_id, self.delay)
+        marked, state, parsed = arrivals_with_watermark(self.spark, batch, self.root, batch_id, self.delay, "user_id", "tweet_id")
         marked = marked.persist()
         remember_lines(marked, self.root, batch_id)
         on_time = marked.where(F.col("watermark").isNull() | (F.col("created_at") >= F.col("watermark")))
@@ -171,7 +173,7 @@ class StreamingSessions:
         open_before = latest_batch(self.spark, f"{self.root}/open", SESSION_SCHEMA, batch_id).drop("batch_id")
         points = new_tweets.select("user_id", F.col("created_at").alias("start_at"),
                                    F.col("created_at").alias("end_at"), F.lit(1).cast("long").alias("tweets"))
-        merged = merge_sessions(open_before.unionByName(points), self.gap)
+        merged = merge_sessions(open_before.unionByName(points), self.gap).persist()
         new_max = state.first()["max_created"]
         if new_max is not None:
             horizon = new_max - self.delay - self.gap
@@ -181,8 +183,10 @@ class StreamingSessions:
         else:
             write_batch(merged, f"{self.root}/open", batch_id)
         write_batch(state, f"{self.root}/state", batch_id)
+        merged.unpersist()
         new_tweets.unpersist()
         marked.unpersist()
+        parsed.unpersist()
 
     def start(self, landing_dir: str, checkpoint: str, files_per_batch: int | None = None,
               available_now: bool = True) -> StreamingQuery:
@@ -248,7 +252,7 @@ class TrendingAlerts:
         return F.transform(starts, lambda s: F.timestamp_add("SECOND", s, origin))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        marked, state = arrivals_with_watermark(self.spark, batch, self.root, batch_id, self.delay)
+        marked, state, parsed = arrivals_with_watermark(self.spark, batch, self.root, batch_id, self.delay, "text")
         remember_lines(marked, self.root, batch_id)
         kept = marked.where(F.col("watermark").isNull() | (F.col("created_at") >= F.col("watermark")))
         tags = (kept.where(F.col("text").contains("#"))
@@ -275,6 +279,7 @@ class TrendingAlerts:
         write_batch(alerts, f"{self.root}/alerts", batch_id)
         write_batch(state, f"{self.root}/state", batch_id)
         deltas.unpersist()
+        parsed.unpersist()
 
     def start(self, landing_dir: str, checkpoint: str, files_per_batch: int | None = None,
               available_now: bool = True) -> StreamingQuery:
