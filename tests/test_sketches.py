@@ -8,6 +8,8 @@ from itertools import combinations
 import pytest
 
 from tests.oracle import duckdb_rows
+from pyspark.sql import functions as F
+
 from tweetlens.plans import hashtags as H
 from tweetlens.plans import sketches as K
 from tweetlens.plans.activity import approx_user_activity_quantiles
@@ -101,3 +103,10 @@ def test_sample_is_repeatable_and_real(spark, sf001):
     assert a == b and a
     real = {(t, u, text) for t, u, text in duckdb_rows(sf001, f"SELECT tweet_id, user_id, text FROM ({DEDUPE_TWEETS_SQL})")[1]}
     assert all((t, u, text) in real for t, u, _, text in a)
+
+
+def test_signatures_are_minimums_of_seeded_hashes(spark):
+    df = spark.createDataFrame([(f"#{i % 7}", f"u{i}") for i in range(3000)] + [("#0", None), (None, "u1")], "hashtag string, user_id string")
+    plain = df.groupBy("hashtag").agg(*[F.min(F.xxhash64("user_id", F.lit(i))).alias(f"h{i}") for i in range(5)])
+    found = K.minhash_signatures(df, "hashtag", "user_id", 5)
+    assert {r[0]: list(r[1:]) for r in plain.collect()} == {r.hashtag: r.sig for r in found.collect()}

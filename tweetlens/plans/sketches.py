@@ -9,7 +9,10 @@ only hashtags that share a band bucket are ever paired.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +39,39 @@ def approx_top_hashtags(spark: SparkSession, tables_dir: str, eps: float = 0.001
     return heavy_hitters(hashtag_occurrences(tweet_lines(spark, tables_dir)), eps)
 
 
+def _seeded(hashes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """What ``xxhash64(member, seed)`` gives for members hashed to ``hashes``: a row for each, a column for each seed."""
+    p1, p2, p3, p5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
+    h = (hashes.view(np.uint64) + p5 + np.uint64(4))[:, None] ^ (seeds.astype(np.uint64) * p1)
+    h = ((h << np.uint64(23)) | (h >> np.uint64(41))) * p2 + p3
+    h ^= h >> np.uint64(33)
+    h *= p2
+    h ^= h >> np.uint64(29)
+    h *= p3
+    h ^= h >> np.uint64(32)
+    return h.view(np.int64)
+
+
 def minhash_signatures(sets: DataFrame, key: str, member: str, num_hashes: int) -> DataFrame:
-    """Per key, the array of ``num_hashes`` minimum seeded hashes over its members."""
-    mins = [F.min(F.xxhash64(F.col(member), F.lit(i))).alias(f"h{i}") for i in range(num_hashes)]
-    return sets.groupBy(key).agg(*mins).select(key, F.array(*[f"h{i}" for i in range(num_hashes)]).alias("sig"))
+    """Per key, the array of ``num_hashes`` minimum seeded hashes over its members.
+
+    A member is hashed once. Each task mixes in the seeds with numpy and sends on one row of minimums for each run of a key."""
+    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 1000):
+                some = batch.slice(first, 1000)
+                code = some.column(0).dictionary_encode("encode").indices.to_numpy()
+                order = np.argsort(code, kind="stable")
+                starts = np.flatnonzero(np.diff(code[order], prepend=-1))
+                mins = np.minimum.reduceat(_seeded(some.column(1).to_numpy()[order], np.arange(num_hashes)), starts)
+                offsets = pa.array(np.arange(len(starts) + 1) * num_hashes, pa.int32())
+                yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(order[starts])), pa.ListArray.from_arrays(offsets, pa.array(mins.ravel()))],
+                                                 names=[key, "sig"])
+
+    hashed = sets.select(key, F.xxhash64(member).alias("hash")).sortWithinPartitions(key)
+    parts = hashed.mapInArrow(least, f"`{key}` {sets.schema[key].dataType.simpleString()}, sig array<long>")
+    mins = [F.min(F.get("sig", F.lit(i))).alias(f"h{i}") for i in range(num_hashes)]
+    return parts.groupBy(key).agg(*mins).select(key, F.array(*[f"h{i}" for i in range(num_hashes)]).alias("sig"))
 
 
 def similar_pairs(signatures: DataFrame, key: str, bands: int, rows: int, threshold: float) -> DataFrame:
