@@ -1,8 +1,8 @@
 """A summary of tweets per day, kept up to date by one run per landing day.
 
 A run reads the lines that landed on its day and the stored tweets they touch, never the whole feed. Late tweets
-belong to earlier days, so a run rewrites just those days, in new folders, and then publishes all days as a new
-version. Running a day again, or after a stop, changes nothing.
+belong to earlier days, so a run adds them to just those days, in new folders, sums these days up again, and then
+publishes all days as a new version. Running a day again, or after a stop, changes nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +21,12 @@ from tweetlens.sources.releases import Releases
 #: What is stored of a tweet; ``copy`` tells which landed line it came from, in the order copies are preferred.
 TWEETS = ("tweet_id long, copy struct<landed_at: timestamp_ntz, src_file: string, line_no: long>, tweet_day date, user_id string, "
           "is_retweet boolean, hashtags array<string>")
+#: Folders that a day's stored tweets may be spread over; a day with more is written anew as one.
+PARTS = 16
+
+#: Bits that mark arrived tweets by a hash of their id, in bitmaps of 4 KB that take 16 MB together.
+MARKS = 2 ** 27
+
 SUMMARY = "day date, tweets long, authors long, retweets long, top_hashtag string, last_landed date"
 
 
@@ -32,6 +38,18 @@ def _kept_copies(feed: DataFrame) -> DataFrame:
     return parsed.groupBy("tweet_id").agg(first.alias("t")).select("tweet_id", "t.*")
 
 
+def _may_be_among(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ``stored`` tweets whose id may be among the ``arrived`` ones: all that are, and few others.
+
+    The arrived ids are broadcast as bitmaps, so the other stored tweets are never shuffled."""
+    mark = F.pmod(F.xxhash64("tweet_id"), F.lit(MARKS))
+    marks = (arrived.select(F.bitmap_bucket_number(mark).alias("bucket"), F.bitmap_bit_position(mark).alias("bit"))
+             .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("marks")))
+    byte = F.conv(F.hex(F.substring("marks", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (stored.withColumns({"bucket": F.bitmap_bucket_number(mark), "bit": F.bitmap_bit_position(mark)})
+            .join(F.broadcast(marks), "bucket").where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(*stored.columns))
+
+
 def summary_of(kept: DataFrame) -> DataFrame:
     """One row per day of ``kept`` tweets, as :data:`SUMMARY` has it. Tied hashtags are told apart by code points."""
     days = kept.groupBy(F.col("tweet_day").alias("day")).agg(
@@ -42,6 +60,10 @@ def summary_of(kept: DataFrame) -> DataFrame:
     return days.join(tags, "day", "left").select("day", "tweets", "authors", "retweets", F.col("top.tag").alias("top_hashtag"), "last_landed")
 
 
+def _folders(stored: str | list[str]) -> list[str]:
+    return [stored] if isinstance(stored, str) else stored
+
+
 class DailySummary:
     """The stored tweets and their summary under ``folder``. Each version names the folders of every day."""
 
@@ -49,7 +71,7 @@ class DailySummary:
         self.spark, self.releases = spark, Releases(spark, folder)
 
     def _read(self, kind: str, schema: str, days: dict[str, dict[str, str]]) -> DataFrame:
-        paths = [f"{day[kind]}/part_day={name}" for name, day in days.items()]
+        paths = [f"{folder}/part_day={name}" for name, day in days.items() for folder in _folders(day[kind])]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def table(self) -> DataFrame:
@@ -62,23 +84,31 @@ class DailySummary:
         Of a tweet that landed several times, the earliest copy counts, so days may be taken in in any order."""
         latest, days = self.releases.number(), self.releases.current()
         start = dt.datetime.combine(landed, dt.time())
-        arrived = _kept_copies(feed.where((F.col("landed_at") >= ntz_lit(start)) & (F.col("landed_at") < ntz_lit(start + dt.timedelta(days=1)))))
-        rivals = self._read("tweets", TWEETS, days).select("tweet_id", F.col("copy").alias("rival"), F.col("tweet_day").alias("left_day"))
+        arrived = self.spark.read.schema(TWEETS).parquet(self.releases.write(_kept_copies(
+            feed.where((F.col("landed_at") >= ntz_lit(start)) & (F.col("landed_at") < ntz_lit(start + dt.timedelta(days=1))))), "arrived"))
+        rivals = _may_be_among(self._read("tweets", TWEETS, days).select("tweet_id", F.col("copy").alias("rival"), F.col("tweet_day").alias("left_day")), arrived)
         changes = self.spark.read.schema(f"{TWEETS}, left_day date").parquet(self.releases.write(
             arrived.join(rivals, "tweet_id", "left").where("rival IS NULL OR copy < rival").drop("rival"), "changes"))
-        touched = changes.select(F.explode(F.array("tweet_day", "left_day")).alias("day")).where("day IS NOT NULL").distinct().collect()
-        names = sorted(str(r.day) for r in touched)
+        touched = changes.select("tweet_day", "left_day").distinct().collect()
+        names = sorted({str(d) for r in touched for d in r if d is not None})
         if not names:
             return []
 
-        stored = self._read("tweets", TWEETS, {n: days[n] for n in names if n in days})
-        updated = stored.join(changes.select("tweet_id"), "tweet_id", "left_anti").unionByName(changes.drop("left_day"))
-        tweets = self.releases.write(updated.withColumn("part_day", F.col("tweet_day")).hint("rebalance", "part_day"), "tweets", "part_day")
-        summary = self.releases.write(summary_of(self.spark.read.schema(TWEETS).parquet(tweets)).withColumn("part_day", F.col("day")).coalesce(1),
-                                      "summary", "part_day")
+        # Days that lose a later copy are written anew; others only get a further folder.
+        parts = {n: _folders(days[n]["tweets"]) if n in days else [] for n in names}
+        anew = {str(r.left_day) for r in touched if r.left_day is not None} | {n for n in names if len(parts[n]) >= PARTS}
+        stored = self._read("tweets", TWEETS, {n: days[n] for n in anew if n in days})
+        added = changes.drop("left_day")
+        if anew:
+            added = stored.join(changes.select("tweet_id"), "tweet_id", "left_anti").unionByName(added)
+        tweets = self.releases.write(added.withColumn("part_day", F.col("tweet_day")).hint("rebalance", "part_day"), "tweets", "part_day")
+        written = {str(r.tweet_day) for r in self.spark.read.schema(TWEETS).parquet(tweets).select("tweet_day").distinct().collect()}
+        parts = {n: ([] if n in anew else parts[n]) + [tweets] * (n in written) for n in names}
+        now = self._read("tweets", TWEETS, {n: {"tweets": p} for n, p in parts.items() if p})
+        summary = self.releases.write(summary_of(now).withColumn("part_day", F.col("day")).coalesce(1), "summary", "part_day")
         left = {str(r.day) for r in self.spark.read.schema(SUMMARY).parquet(summary).select("day").collect()}
         kept = {n: d for n, d in days.items() if n not in names}
-        self.releases.publish(kept | {n: {"tweets": tweets, "summary": summary} for n in left}, latest)
+        self.releases.publish(kept | {n: {"tweets": parts[n], "summary": summary} for n in left}, latest)
         return names
 
 
